@@ -20,9 +20,12 @@ def distinct_counts(df: DataFrame, dims: Sequence[str], entity: str,
     expression.
     """
     names = list(conditions)
-    per_entity = (df.where(F.col(entity).isNotNull())
-                  .groupBy(*dims, entity)
-                  .agg(*[F.bool_or(F.coalesce(c, F.lit(False))).alias(n) for n, c in conditions.items()]))
+    present = df.where(F.col(entity).isNotNull())
+    if names:
+        per_entity = present.groupBy(*dims, entity).agg(
+            *[F.bool_or(F.coalesce(c, F.lit(False))).alias(n) for n, c in conditions.items()])
+    else:
+        per_entity = present.select(*dims, entity).distinct()
     aggs = [F.count_if(F.col(n)).alias(n) for n in names]
     if total:
         aggs.insert(0, F.count(F.lit(1)).alias(total))
