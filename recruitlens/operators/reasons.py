@@ -156,12 +156,14 @@ TOKEN_PATTERN = r"[\p{L}\p{Nd}]{2,}"
 
 def note_terms(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc_id, term, tf): lower-cased runs of two or more letters or digits, and adjacent pairs."""
-    tokens = F.regexp_extract_all(F.lower(F.col(text)), F.lit(TOKEN_PATTERN), 0)
+    with_tokens = docs.select(doc_id, F.regexp_extract_all(F.lower(F.col(text)), F.lit(TOKEN_PATTERN), 0)
+                              .alias("_tokens"))
+    tokens = F.col("_tokens")
     pairs = F.transform(
         F.sequence(F.lit(1), F.size(tokens) - 1),
         lambda i: F.concat_ws(" ", F.element_at(tokens, i), F.element_at(tokens, i + 1)))
     terms = F.when(F.size(tokens) > 1, F.concat(tokens, pairs)).otherwise(tokens)
-    return (docs.select(doc_id, F.explode(terms).alias("term"))
+    return (with_tokens.select(doc_id, F.explode(terms).alias("term"))
             .groupBy(doc_id, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
