@@ -115,3 +115,22 @@ def merge_geocodes(existing: DataFrame, new: DataFrame, prefer: str = "existing"
 
 def geocode_rows(sites: DataFrame, cols: Sequence[str] = ("site_id", "latitude", "longitude")) -> DataFrame:
     return sites.select(full_address().alias("full_address"), *cols)
+
+
+def geocode_sites(sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Coordinates from a stored gazetteer: the full address, else 'city, country', else NULL.
+
+    The two coordinates always come from the same lookup. The gazetteer
+    holds (address, latitude, longitude) with one row per address.
+    """
+    g = gazetteer.select("address", "latitude", "longitude")
+    full = g.select(F.col("address").alias("_full"), F.struct("latitude", "longitude").alias("_by_full"))
+    city = g.select(F.col("address").alias("_city"), F.struct("latitude", "longitude").alias("_by_city"))
+    keyed = sites.drop("latitude", "longitude").withColumns({
+        "_full_key": full_address(),
+        "_city_key": F.concat(F.col("city"), F.lit(", "), country_gb("country_code"))})
+    joined = (keyed.join(full, keyed["_full_key"] == full["_full"], "left")
+              .join(city, keyed["_city_key"] == city["_city"], "left"))
+    point = F.coalesce(F.col("_by_full"), F.col("_by_city"))
+    return (joined.withColumns({"latitude": point["latitude"], "longitude": point["longitude"]})
+            .drop("_full_key", "_city_key", "_full", "_city", "_by_full", "_by_city"))
