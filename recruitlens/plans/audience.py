@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recruitlens.operators import audience as au
+from recruitlens.session import materialize
 from recruitlens.sources.tables import Tables
 
 DEFAULT_COHORT = "cohort_uc_sufferer"
@@ -55,7 +56,7 @@ def audience_drivers(spark: SparkSession, root: str, trees: int = 100, seed: int
         F.struct(F.lit("class").alias("section"), F.lit("rows").alias("label"), F.col("rows").cast("double").alias("value")),
         F.struct(F.lit("class").alias("section"), F.lit("features").alias("label"), F.col("features").cast("double").alias("value")),
     )).alias("r")).select("r.*")
-    encoded = au.encode_features(people, features)
+    encoded = materialize(au.encode_features(people, features))
     train, _ = au.stratified_split(encoded, "label", 0.7, seed)
     importances = au.feature_importance(train, features, trees, seed)
     imp = spark.createDataFrame([("importance", f, v) for f, v in importances],

@@ -13,6 +13,7 @@ from recruitlens.operators import forecast as fc
 from recruitlens.operators.aggregates import distinct_counts
 from recruitlens.operators.dedupe import current_enrolments
 from recruitlens.plans.funnel import referral_funnel
+from recruitlens.session import materialize
 from recruitlens.sources.tables import Tables
 
 
@@ -31,7 +32,7 @@ def channel_cost_per_referral(spark: SparkSession, root: str, therapy_area: str
 
 def _scenario_frames(spark: SparkSession, root: str, baseline: str = "US"):
     t = Tables(spark, root)
-    totals, means = fc.history_by_filter(cost_history(spark, root))
+    totals, means = fc.history_by_filter(materialize(cost_history(spark, root)))
     scen = fc.scenario_cpr(t.scenarios, totals)
     mix = fc.country_mix(scen, fc.scenario_sites(t.scenarios), means, baseline)
     return fc.blended_cpr(scen, mix), mix

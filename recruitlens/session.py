@@ -36,21 +36,29 @@ def build_session(app: str = "recruitlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root and root.startswith("file:"):
+        root = root[len("file:"):]
+    return root or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and state.
+    """The shared folder the cluster names for checkpoints and job state.
 
-    Reads ``spark.checkpoint.dir`` from the session. Jobs that cut lineage or
-    keep commit logs write below it, so a lost executor never loses state that
-    lived on one machine only.
+    Reads ``spark.checkpoint.dir`` from the session. Without it, state goes
+    below the session's warehouse folder, which is shared storage on a
+    cluster as well. Jobs that keep commit logs or snapshots write below
+    this root, so a lost executor never loses state that lived on one
+    machine only.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
+    root = _checkpoint_dir(spark)
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:"):
+        warehouse = warehouse[len("file:"):]
+    return sub_path(warehouse, "_recruitlens_state")
 
 
 def sub_path(root: str, *parts: str) -> str:
@@ -58,3 +66,16 @@ def sub_path(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage.
+
+    The rows are written below the checkpoint folder; plans that use the
+    result several times read those files instead of recomputing the
+    whole upstream job, and a lost executor does not send the work back to
+    the raw tables.
+    """
+    if _checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
