@@ -123,3 +123,17 @@ def vendor_cost_performance(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(refs["randomized"], F.lit(0)).cast("long").alias("randomized"))
     return both.withColumns({"cpr": safe_div("spend", "referrals"),
                              "cost_per_rand": safe_div("spend", "randomized")})
+
+
+def cost_per_consent(spark: SparkSession, root: str) -> DataFrame:
+    """Spend over consents per protocol and country: the late-funnel counterpart of country CPR.
+
+    Sums the costed activity over channels, so only activity with cost lines counts.
+    """
+    hist = cost_history(spark, root)
+    return (hist.groupBy("protocol", "country")
+            .agg(F.sum("costs").cast(co.MONEY_SUM).alias("costs"),
+                 F.sum("referrals").cast("long").alias("referrals"),
+                 F.sum("consents").cast("long").alias("consents"))
+            .withColumns({"cost_per_referral": safe_div("costs", "referrals"),
+                          "cost_per_consent": safe_div("costs", "consents")}))

@@ -105,3 +105,24 @@ def harmonized_demographics(spark: SparkSession, root: str) -> DataFrame:
 def status_history(spark: SparkSession, root: str) -> DataFrame:
     """Comma-joined earlier statuses past first contact, per enrolment."""
     return fn.status_history(Tables(spark, root).status_log)
+
+
+def site_tier_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel counts per site tier colour, to judge which site tiers deliver referrals and randomizations.
+
+    Counts distinct participants over the referral funnel's rows at the
+    sites of each colour; ``sites`` counts the sites of that colour with
+    at least one referral.
+    """
+    from recruitlens.operators.aggregates import distinct_counts
+    from recruitlens.operators.sites import tier_colour
+    t = Tables(spark, root)
+    colours = t.sites.select("site_id", tier_colour().alias("colour"))
+    rows = funnel_rows(spark, root).join(colours, "site_id", "inner")
+    counts = distinct_counts(rows, ["colour"], "participant_id",
+                             {"fov": F.col("fov"), "consented": F.col("consented"),
+                              "randomized": F.col("randomized")})
+    active = rows.groupBy("colour").agg(F.count_distinct("site_id").alias("sites"))
+    return (counts.join(active, "colour", "left")
+            .select("colour", "sites", "referrals", "fov", "consented", "randomized",
+                    safe_div("randomized", "referrals").alias("rand_rate")))
