@@ -4,10 +4,16 @@ Landed referral records arrive in daily batches (one per date of
 ``loaded_at``). State lives in a folder the caller names, normally below
 the cluster's shared checkpoint folder:
 
-- ``current/v=<n>``: the current-version table after commit n;
-- ``commits``: one JSON record per commit with the batches it covered;
+- ``delta/v=<n>``: the rows commit n merged, reduced to the newest per key;
+- ``base/v=<n>``: a compacted current table, written every few commits;
+- ``commits``: one JSON record per commit with the batches it covered and
+  the base it builds on;
 - ``funnel``: funnel counts partitioned by referral month (refresh only).
 
+A commit writes only its own batch, so its cost follows the batch, not the
+table. The current table is the newest version per key over the latest
+base and the deltas after it; compaction folds them into a new base.
+
 A commit covers one or more consecutive daily batches. Newest-wins merging
 is associative and commutative, so merging several days in one job gives
 the same table as merging them one by one; the commit log still names
@@ -28,10 +34,11 @@ from recruitlens.operators.dedupe import current_version_order, keep_first
 from recruitlens.operators import funnel as fn
 from recruitlens.plans.funnel import FUNNEL_COLUMNS, FUNNEL_DIMS
 from recruitlens.session import sub_path
-from recruitlens.sources.tables import ENROLMENTS, Tables
+from recruitlens.sources.tables import Tables
 
 UPSERT_COLUMNS = ("enrolment_id", "participant_id", "study_id", "status", "status_ts", "loaded_at")
-COMMIT_SCHEMA = "version long, first_batch date, last_batch date, batches int"
+COMMIT_SCHEMA = "version long, first_batch date, last_batch date, batches int, base long"
+COMPACT_EVERY = 8
 
 
 def merge_newest(target: DataFrame | None, batch: DataFrame, key: str = "enrolment_id") -> DataFrame:
@@ -47,31 +54,44 @@ def batch_dates(landed: DataFrame, col: str = "loaded_at") -> list[dt.date]:
 
 
 def last_commit(spark: SparkSession, state: str):
-    """(version, last batch day) of the latest commit, or (0, None) before the first."""
+    """(version, last batch day, base version) of the latest commit, or (0, None, 0) before the first."""
     try:
         log = spark.read.schema(COMMIT_SCHEMA).json(sub_path(state, "commits"))
         row = log.orderBy(F.col("version").desc()).limit(1).collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return 0, None
+            return 0, None, 0
         raise
-    return (row[0]["version"], row[0]["last_batch"]) if row else (0, None)
+    return (row[0]["version"], row[0]["last_batch"], row[0]["base"]) if row else (0, None, 0)
 
 
-def _commit(spark: SparkSession, state: str, version: int, days: Sequence[dt.date]) -> None:
-    record = spark.createDataFrame([(version, days[0], days[-1], len(days))], COMMIT_SCHEMA)
+def _commit(spark: SparkSession, state: str, version: int, days: Sequence[dt.date], base: int) -> None:
+    record = spark.createDataFrame([(version, days[0], days[-1], len(days), base)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(sub_path(state, "commits"))
 
 
-def _version_path(state: str, version: int) -> str:
-    return sub_path(state, "current", f"v={version}")
+def _delta_path(state: str, version: int) -> str:
+    return sub_path(state, "delta", f"v={version}")
 
 
-def read_current(spark: SparkSession, state: str) -> DataFrame | None:
-    version, _ = last_commit(spark, state)
+def _base_path(state: str, version: int) -> str:
+    return sub_path(state, "base", f"v={version}")
+
+
+def current_as_of(spark: SparkSession, state: str, version: int, base: int) -> DataFrame | None:
+    """The current table after commit ``version``: newest rows over the base and later deltas."""
     if version == 0:
         return None
-    return spark.read.parquet(_version_path(state, version))
+    paths = ([_base_path(state, base)] if base > 0 else []) + [
+        _delta_path(state, v) for v in range(base + 1, version + 1)]
+    if len(paths) == 1 and base == version:
+        return spark.read.parquet(paths[0])
+    return keep_first(spark.read.parquet(*paths), ["enrolment_id"], current_version_order())
+
+
+def read_current(spark: SparkSession, state: str) -> DataFrame | None:
+    version, _, base = last_commit(spark, state)
+    return current_as_of(spark, state, version, base)
 
 
 def _groups(days: Sequence[dt.date], per_commit: int) -> list[list[dt.date]]:
@@ -79,36 +99,43 @@ def _groups(days: Sequence[dt.date], per_commit: int) -> list[list[dt.date]]:
 
 
 def upsert_batches(spark: SparkSession, landed: DataFrame, state: str, days_per_commit: int = 31,
-                   stop_after: int | None = None, on_commit=None) -> DataFrame:
+                   stop_after: int | None = None, on_commit=None,
+                   compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Merge landed rows into the stored current table batch by batch, in day order.
 
-    ``stop_after`` ends the run after that many commits (a planned stop);
-    ``on_commit(spark, state, version, days, batch, previous)`` runs before
-    each commit is recorded. Returns the current table of the last commit.
+    Each commit writes the batch's newest row per key as a delta; every
+    ``compact_every`` commits the base and deltas are folded into a new
+    base. ``stop_after`` ends the run after that many commits (a planned
+    stop); ``on_commit(spark, state, version, days, batch, base, new_base)``
+    runs before each commit is recorded. Returns the current table of the
+    last commit.
     """
-    version, last = last_commit(spark, state)
+    version, last, base = last_commit(spark, state)
     pending = [d for d in batch_dates(landed) if last is None or d > last]
     done = 0
     for days in _groups(pending, days_per_commit):
         if stop_after is not None and done >= stop_after:
             break
-        previous = None if version == 0 else spark.read.parquet(_version_path(state, version))
         batch = landed.where(F.to_date("loaded_at").between(F.lit(days[0]), F.lit(days[-1])))
-        merged = merge_newest(previous, batch)
-        merged.write.mode("overwrite").parquet(_version_path(state, version + 1))
+        merge_newest(None, batch).write.mode("overwrite").parquet(_delta_path(state, version + 1))
+        new_base = base
+        if (version + 1) % compact_every == 0:
+            current_as_of(spark, state, version + 1, base).write.mode("overwrite").parquet(
+                _base_path(state, version + 1))
+            new_base = version + 1
         if on_commit is not None:
-            on_commit(spark, state, version + 1, days, batch, previous)
-        _commit(spark, state, version + 1, days)
-        version += 1
+            on_commit(spark, state, version, days, batch, base, new_base)
+        _commit(spark, state, version + 1, days, new_base)
+        version, base = version + 1, new_base
         done += 1
     return read_current(spark, state)
 
 
 def upsert_enrolments_into(spark: SparkSession, root: str, state: str, days_per_commit: int = 31,
-                           stop_after: int | None = None) -> DataFrame:
+                           stop_after: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Merge the landed referral records under ``root`` into the current table kept in ``state``."""
     landed = Tables(spark, root).enrolments
-    current = upsert_batches(spark, landed, state, days_per_commit, stop_after)
+    current = upsert_batches(spark, landed, state, days_per_commit, stop_after, compact_every=compact_every)
     return current.select(*UPSERT_COLUMNS)
 
 
@@ -119,8 +146,8 @@ def _month(c) -> F.Column:
 
 
 def refresh_funnel_months(spark: SparkSession, root: str, state: str, version: int,
-                          days: Sequence[dt.date], batch: DataFrame, previous: DataFrame | None) -> None:
-    """Recompute the funnel for every referral month the batch touched.
+                          batch: DataFrame, base: int, new_base: int) -> None:
+    """Recompute the funnel for every referral month the batch of commit ``version + 1`` touched.
 
     Touched months are those of the batch's rows and of the stored versions
     they replace. Only those month partitions are overwritten; a touched
@@ -129,13 +156,14 @@ def refresh_funnel_months(spark: SparkSession, root: str, state: str, version: i
     """
     t = Tables(spark, root)
     touched = batch.select(_month("ref_ts").alias("ref_month"))
+    previous = current_as_of(spark, state, version, base)
     if previous is not None:
         replaced = previous.join(batch.select("enrolment_id").distinct(), "enrolment_id", "left_semi")
         touched = touched.unionByName(replaced.select(_month("ref_ts").alias("ref_month")))
     months = [r[0] for r in touched.where(F.col("ref_month").isNotNull()).distinct().collect()]
     if not months:
         return
-    current = spark.read.parquet(_version_path(state, version))
+    current = current_as_of(spark, state, version + 1, new_base)
     scoped = current.where(_month("ref_ts").isin(*months))
     rows = fn.referral_rows(scoped, t.status_log, t.trial_records, t.sites, t.campaigns)
     counts = fn.funnel_counts(rows, FUNNEL_DIMS).select(*FUNNEL_COLUMNS)
@@ -154,19 +182,17 @@ def read_funnel_table(spark: SparkSession, state: str) -> DataFrame:
 
 
 def refresh_funnel(spark: SparkSession, root: str, state: str, days_per_commit: int = 31,
-                   stop_after: int | None = None) -> DataFrame:
+                   stop_after: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep the month-partitioned funnel table current as landed batches are merged."""
     landed = Tables(spark, root).enrolments
 
-    def on_commit(spark_, state_, version, days, batch, previous):
-        refresh_funnel_months(spark_, root, state_, version, days, batch, previous)
+    def on_commit(spark_, state_, version, days, batch, base, new_base):
+        refresh_funnel_months(spark_, root, state_, version, batch, base, new_base)
 
-    upsert_batches(spark, landed, state, days_per_commit, stop_after, on_commit)
+    upsert_batches(spark, landed, state, days_per_commit, stop_after, on_commit, compact_every)
     return read_funnel_table(spark, state)
 
 
-ENROLMENT_SCHEMA = ENROLMENTS
-
 
 # Daily batches merged per commit by the registered jobs: a quarter of days.
 QUERY_DAYS_PER_COMMIT = 92

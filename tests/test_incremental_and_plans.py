@@ -16,10 +16,12 @@ def _state(spark, name):
 
 def test_upsert_resumes_after_a_stop_and_equals_current_versions(spark, tiny):
     state = _state(spark, "upsert")
-    first = incremental.upsert_enrolments_into(spark, tiny, state, days_per_commit=120, stop_after=2)
-    version, _ = incremental.last_commit(spark, state)
+    first = incremental.upsert_enrolments_into(spark, tiny, state, days_per_commit=120, stop_after=2,
+                                               compact_every=3)
+    version, _, _ = incremental.last_commit(spark, state)
     assert version == 2
-    final = incremental.upsert_enrolments_into(spark, tiny, state, days_per_commit=120)
+    final = incremental.upsert_enrolments_into(spark, tiny, state, days_per_commit=120, compact_every=3)
+    assert incremental.last_commit(spark, state)[2] > 0
     want = current_enrolments(Tables(spark, tiny).enrolments).select(*UPSERT_COLUMNS)
     assert first.count() < final.count()
     assert_same_rows(rows_of_spark(final), rows_of_spark(want))
@@ -27,8 +29,8 @@ def test_upsert_resumes_after_a_stop_and_equals_current_versions(spark, tiny):
 
 def test_funnel_refresh_equals_full_recompute_after_restart(spark, tiny):
     state = _state(spark, "refresh")
-    incremental.refresh_funnel(spark, tiny, state, days_per_commit=150, stop_after=1)
-    refreshed = incremental.refresh_funnel(spark, tiny, state, days_per_commit=150)
+    incremental.refresh_funnel(spark, tiny, state, days_per_commit=150, stop_after=1, compact_every=2)
+    refreshed = incremental.refresh_funnel(spark, tiny, state, days_per_commit=150, compact_every=2)
     assert_same_rows(rows_of_spark(refreshed), rows_of_spark(funnel.referral_funnel(spark, tiny)))
 
 
