@@ -36,39 +36,65 @@ def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, files
 
 # --- current-version upsert ----------------------------------------------
 
-def _version(state: str, n: int) -> str:
-    return sub_path(state, "current", f"v={n}")
+COMPACT_EVERY = 8
+
+
+def _delta(state: str, n: int) -> str:
+    return sub_path(state, "delta", f"v={n}")
+
+
+def _base(state: str, n: int) -> str:
+    return sub_path(state, "base", f"v={n}")
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    try:
+        return sorted(r[0] for r in spark.read.parquet(root).select("v").distinct().collect())
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return []
+        raise
+
+
+def _current(spark: SparkSession, state: str, key: str, upto: int, bases: list[int]) -> DataFrame | None:
+    """Newest row per key over the latest base at or before ``upto`` and the deltas after it."""
+    base = max([b for b in bases if b <= upto], default=0)
+    paths = ([_base(state, base)] if base else []) + [_delta(state, v) for v in range(base + 1, upto + 1)]
+    if not paths:
+        return None
+    return keep_first(spark.read.parquet(*paths), [key], current_version_order())
 
 
 def stream_upsert(spark: SparkSession, landing: str, schema: T.StructType, state: str, checkpoint: str,
-                  key: str = "enrolment_id", files_per_batch: int = 1) -> DataFrame:
+                  key: str = "enrolment_id", files_per_batch: int = 1,
+                  compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Merge each micro-batch into the current-version table, newest version winning.
 
-    Micro-batch n reads the table written by batch n - 1 and writes version
-    n + 1, so a replayed batch rewrites the same version and nothing is
-    merged twice. Returns the latest version.
+    Micro-batch n writes its newest row per key as delta n + 1, so its cost
+    follows the batch; every ``compact_every`` batches the latest base and
+    the deltas after it are folded into a new base. A replayed batch
+    rewrites the same files, so nothing is merged twice. Returns the
+    current table.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch
-        if batch_id > 0:
-            try:
-                rows = session.read.parquet(_version(state, batch_id)).unionByName(batch)
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err):
-                    raise
-        keep_first(rows, [key], current_version_order()).write.mode("overwrite").parquet(
-            _version(state, batch_id + 1))
+        version = batch_id + 1
+        keep_first(batch, [key], current_version_order()).write.mode("overwrite").parquet(_delta(state, version))
+        if version % compact_every == 0:
+            bases = _versions(session, sub_path(state, "base"))
+            _current(session, state, key, version, [b for b in bases if b < version]).write.mode(
+                "overwrite").parquet(_base(state, version))
 
     builder = landed_stream(spark, landing, schema, files_per_batch).writeStream.foreachBatch(merge)
     _run(builder, checkpoint)
-    return read_latest_version(spark, state)
+    return read_latest_version(spark, state, key)
 
 
-def read_latest_version(spark: SparkSession, state: str) -> DataFrame:
-    versions = spark.read.parquet(sub_path(state, "current"))
-    latest = versions.agg(F.max("v")).first()[0]
-    return versions.where(F.col("v") == latest).drop("v")
+def read_latest_version(spark: SparkSession, state: str, key: str = "enrolment_id") -> DataFrame:
+    """The current table: the latest base with the deltas written after it."""
+    deltas = _versions(spark, sub_path(state, "delta"))
+    bases = _versions(spark, sub_path(state, "base"))
+    return _current(spark, state, key, max(deltas, default=0), bases)
 
 
 # --- daily referrals -----------------------------------------------------
