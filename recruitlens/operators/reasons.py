@@ -154,6 +154,19 @@ def with_share(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 TOKEN_PATTERN = r"[\p{L}\p{Nd}]{2,}"
 
 
+# Scores are sums of floating-point weights whose order depends on how the
+# rows are partitioned, so terms with mathematically equal scores (words that
+# always occur together, such as a word and the pair it starts) differ in the
+# last bits. Ranking compares scores at this many significant digits, and
+# equal ones fall back to the term.
+SCORE_DIGITS = 12
+
+
+def significant(c: Column, digits: int) -> Column:
+    """``c`` rounded to ``digits`` significant decimal digits."""
+    return F.format_string(f"%.{digits - 1}e", c).cast("double")
+
+
 def note_terms(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(doc_id, term, tf): lower-cased runs of two or more letters or digits, and adjacent pairs."""
     with_tokens = docs.select(doc_id, F.regexp_extract_all(F.lower(F.col(text)), F.lit(TOKEN_PATTERN), 0)
@@ -181,10 +194,13 @@ def key_phrases(docs: DataFrame, doc_id: str, text: str, k: int = 20) -> DataFra
     weighted = tf.join(idf.select("term", "idf"), "term").withColumn("w", F.col("tf") * F.col("idf"))
     norms = weighted.groupBy(doc_id).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     scores = (weighted.join(norms, doc_id)
-              .groupBy("term").agg(F.sum(F.col("w") / F.col("norm")).alias("score")))
-    best = scores.orderBy(F.col("score").desc(), F.col("term").asc()).limit(k)
-    return best.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("score").desc(), F.col("term").asc())).cast("int")).select("rank", "term", "score")
+              .groupBy("term").agg(F.sum(F.col("w") / F.col("norm")).alias("score"))
+              .withColumn("_key", significant(F.col("score"), SCORE_DIGITS)))
+    order = [F.col("_key").desc(), F.col("term").asc()]
+    best = scores.orderBy(*order).limit(k)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+        "rank", "term", "score")
+
 
 
 # --- model-made labels ---------------------------------------------------
