@@ -29,6 +29,10 @@ PRE_CONTACT_STATUSES = (
 FUNNEL_AGE_BANDS = ((None, 18, "< 18"), (18, 25, "18 - 24"), (25, 35, "25 - 34"),
                     (35, 45, "35 - 44"), (45, 55, "45 - 54"), (55, 65, "55 - 64"),
                     (65, None, "65+"))
+# Current statuses the detail funnel counts on their own: output name and status.
+STATUS_MEASURES = (("screen_failed", "Screen Failed"), ("pre_review_failed", "Pre-review Failed"),
+                   ("not_suitable", "Contacted - Not Suitable"), ("unable_to_reach", "Unable to Reach"),
+                   ("enrolled", "Enrolled"), ("completed", "Completed"), ("dropped", "Dropped"))
 # Funnel stages in order and the output name of each distinct count.
 STAGES = ("contact_attempted", "contact_successful", "fov_scheduled", "fov", "consented",
           "randomized")
@@ -153,6 +157,23 @@ def trial_demographics(trial_records: DataFrame) -> DataFrame:
     return keep_first(keyed, ["_t_protocol", "_t_pid"], [F.col("record_id").asc()]).drop("record_id")
 
 
+def trial_attributes(trial_records: DataFrame) -> DataFrame:
+    """Per (protocol, hyphen-free patient id): race and ethnicity of the lowest record_id, and
+    the earliest randomization date of any of its records."""
+    keyed = (trial_records.where(F.col("patient_id").isNotNull())
+             .groupBy(F.col("protocol").alias("_t_protocol"), hyphen_free("patient_id").alias("_t_pid"))
+             .agg(F.min_by(F.struct("race", "ethnicity"), F.col("record_id")).alias("_first"),
+                  F.min("randomized_date").alias("_t_rand_date")))
+    return keyed.select("_t_protocol", "_t_pid", F.col("_first.race").alias("_t_race"),
+                        F.col("_first.ethnicity").alias("_t_ethnicity"), "_t_rand_date")
+
+
+def randomized_on(trial_date: str = "_t_rand_date", enrolled: str = "enrolled_date",
+                  own: str = "randomized_date") -> Column:
+    """Randomization date: the trial system's, else the enrolment date, else the referral system's."""
+    return F.coalesce(F.col(trial_date), F.col(enrolled), F.col(own))
+
+
 def harmonize_demographics(df: DataFrame, codes: str = "ethnicity_codes",
                            trial_race: str = "_t_race",
                            trial_ethnicity: str = "_t_ethnicity") -> DataFrame:
@@ -197,7 +218,8 @@ def referral_rows(enrolments: DataFrame, status_log: DataFrame, trial_records: D
     hist = status_history(status_log).select("enrolment_id", F.lit(True).alias("has_history"))
     site_cols = sites.select("site_id", F.col("site_number"), F.col("name").alias("site_name"),
                              "country_code", F.col("country").alias("site_country"),
-                             F.col("city").alias("site_city"))
+                             F.col("city").alias("site_city"), F.col("state").alias("site_state"),
+                             F.col("zip").alias("site_zip"))
     camp = campaigns.select("attribution_id", norm_channel("channel").alias("channel"),
                             F.col("vendor_name").alias("campaign_vendor"))
     rows = (cur.join(hist, "enrolment_id", "left")
@@ -215,17 +237,24 @@ def referral_rows(enrolments: DataFrame, status_log: DataFrame, trial_records: D
 
 
 def funnel_counts(rows: DataFrame, dims: Sequence[str], stages: Sequence[str] = STAGES,
-                  entity: str = "participant_id") -> DataFrame:
+                  entity: str = "participant_id", averages: Sequence[str] = ()) -> DataFrame:
     """Distinct entities per group overall (``referrals``) and per stage flag.
 
     NULL dimension values form their own groups; NULL entities are not counted.
+    Each column in ``averages`` adds ``avg_<column>``: its mean over the
+    group's counted rows (NULL values skipped), carried through both levels
+    as a sum and a count so no group's rows meet in one place.
     """
     per_entity = (rows.where(F.col(entity).isNotNull())
                   .groupBy(*dims, entity)
-                  .agg(*[F.bool_or(s).alias(s) for s in stages]))
-    return per_entity.groupBy(*dims).agg(
+                  .agg(*[F.bool_or(s).alias(s) for s in stages],
+                       *[F.sum(a).alias(f"_sum_{a}") for a in averages],
+                       *[F.count(a).alias(f"_n_{a}") for a in averages]))
+    counts = per_entity.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("referrals"),
-        *[F.count_if(F.col(s)).alias(s) for s in stages])
+        *[F.count_if(F.col(s)).alias(s) for s in stages],
+        *[(F.sum(f"_sum_{a}") / F.sum(f"_n_{a}")).alias(f"avg_{a}") for a in averages])
+    return counts
 
 
 def with_age_band(rows: DataFrame, age: str = "age") -> DataFrame:
@@ -242,4 +271,5 @@ __all__ = [
     "status_history", "referral_rows", "funnel_counts", "stage_flags", "exclude_test_referrals",
     "harmonize_demographics", "trial_demographics", "age_band", "week_label", "normalized_gender",
     "conversion_rates", "with_age_band", "current_enrolments", "hyphen_free", "spread_null_key",
+    "trial_attributes", "randomized_on",
 ]

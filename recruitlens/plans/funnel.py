@@ -94,6 +94,41 @@ def funnel_by_demographics(spark: SparkSession, root: str) -> DataFrame:
                     "randomized", "share"))
 
 
+DETAIL_DIMS = ("protocol", "ref_date", "week_label", "utm_source", "utm_medium", "visit_scheduled_date",
+               "visit_date", "consent_date", "randomized_on", "gender", "age_band", "site_name",
+               "site_number", "site_country", "country_code", "site_city", "site_state", "site_zip",
+               "channel", "vendor", "race", "ethnicity")
+DETAIL_STAGES = (*fn.STAGES, *(name for name, _ in fn.STATUS_MEASURES))
+
+
+def referral_funnel_detail(spark: SparkSession, root: str, week_rule: str = "monday_after") -> DataFrame:
+    """The wide funnel report: distinct participants per stage and per current status over every
+    referral, site, campaign and demographic attribute, with the mean days unprocessed.
+
+    Rows are the referral funnel's (current, non-test referrals). The randomization date is the
+    trial system's earliest, else the enrolment date, else the referral system's; race and
+    ethnicity are harmonised from the trial record or the coded answers.
+    """
+    t = Tables(spark, root)
+    rows = funnel_rows(spark, root)
+    trial = fn.trial_attributes(t.trial_records)
+    keyed = rows.withColumn(
+        "_e_pid", fn.spread_null_key(fn.hyphen_free("screening_id"), F.col("enrolment_id")))
+    joined = keyed.join(trial, (keyed["protocol"] == trial["_t_protocol"])
+                        & (keyed["_e_pid"] == trial["_t_pid"]), "left")
+    detail = fn.harmonize_demographics(joined).withColumns({
+        "week_label": fn.week_label("ref_date", week_rule),
+        "randomized_on": fn.randomized_on(),
+        "gender": fn.normalized_gender("gender_code"),
+        "age_band": fn.age_band("age"),
+        "vendor": F.col("campaign_vendor"),
+        **{name: F.coalesce(F.col("status") == F.lit(status), F.lit(False))
+           for name, status in fn.STATUS_MEASURES},
+    })
+    counts = fn.funnel_counts(detail, DETAIL_DIMS, DETAIL_STAGES, averages=("days_unprocessed",))
+    return counts.select(*DETAIL_DIMS, "referrals", *DETAIL_STAGES, "avg_days_unprocessed")
+
+
 def harmonized_demographics(spark: SparkSession, root: str) -> DataFrame:
     """One race and one ethnicity per current referral record."""
     t = Tables(spark, root)

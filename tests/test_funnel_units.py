@@ -84,3 +84,30 @@ def test_funnel_counts_distinct_participants(spark):
         "protocol string, participant_id string, fov boolean")
     got = {r.protocol: (r.referrals, r.fov) for r in fn.funnel_counts(df, ["protocol"], ["fov"]).collect()}
     assert got == {"A": (2, 1), "B": (1, 1), None: (1, 1)}
+
+
+def test_funnel_counts_averages_match_brute_force(spark):
+    # Repeated participants, NULL participants, NULL values and a NULL group key.
+    rows = [("a", "p1", True, 10), ("a", "p1", False, None), ("a", "p2", False, 4), ("a", None, True, 99),
+            (None, "p3", True, 7), (None, "p3", True, 7), ("b", "p4", False, None)]
+    df = spark.createDataFrame(rows, "g string, participant_id string, consented boolean, days int")
+    got = {r.g: (r.referrals, r.consented, r.avg_days)
+           for r in fn.funnel_counts(df, ["g"], ("consented",), averages=("days",)).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        kept = [r for r in rows if r[0] == g and r[1] is not None]
+        if not kept:
+            continue
+        days = [r[3] for r in kept if r[3] is not None]
+        want[g] = (len({r[1] for r in kept}), len({r[1] for r in kept if r[2]}),
+                   sum(days) / len(days) if days else None)
+    assert got == want
+
+
+def test_trial_attributes_lowest_record_and_earliest_randomization(spark):
+    rows = [(5, "P", "A-1", "white", None, dt.date(2024, 3, 1)), (2, "P", "A1", None, "x", None),
+            (9, "P", "A--1", "asian", "y", dt.date(2024, 1, 1)), (3, "P", None, "z", "z", dt.date(2023, 1, 1))]
+    df = spark.createDataFrame(rows, "record_id long, protocol string, patient_id string, race string, "
+                                     "ethnicity string, randomized_date date")
+    got = [tuple(r) for r in fn.trial_attributes(df).collect()]
+    assert got == [("P", "A1", None, "x", dt.date(2024, 1, 1))]
