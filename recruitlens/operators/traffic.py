@@ -110,19 +110,30 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800,
     ).drop("_session")
 
 
-def daily_users_estimate(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users and sessions per property and day, exact event count.
+# Size of the distinct-count sketches: 2^14 slots. Up to about a thousand
+# distinct ids a sketch keeps the hashed ids themselves, so small counts come
+# out exact (the register form alone can merge two of a handful of ids and
+# read 3 as 2); beyond that the relative standard error is about 0.8%.
+SKETCH_LG_K = 14
+
+
+def daily_users_estimate(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct users and sessions per property and day, and the exact event count.
 
     Events are first reduced to one row per event id within each property
-    and day (repeated deliveries collapse, partially before the shuffle),
-    then HyperLogLog++ sketches estimate the distinct users and sessions.
+    and day (repeated deliveries collapse, partially before the shuffle).
+    Users and sessions are counted with mergeable HLL sketches: each task
+    builds one bounded sketch per group and the sketches are merged after
+    the shuffle, so a hot property-day costs no more memory than any other.
+    Repeated ids never change a sketch.
     """
+    keys = ["property_id", "date"]
     per_event = (events.withColumn("date", F.to_date("ts"))
-                 .groupBy("property_id", "date", "event_id")
+                 .groupBy(*keys, "event_id")
                  .agg(F.first("user_id").alias("user_id"), F.first("session_id").alias("session_id")))
-    return per_event.groupBy("property_id", "date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"),
-        F.approx_count_distinct("session_id", rsd).alias("sessions"),
+    return per_event.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k)).alias("sessions"),
         F.count(F.lit(1)).alias("events"))
 
 
