@@ -2,6 +2,8 @@ import math
 import re
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from recruitlens.operators import audience as au
@@ -103,3 +105,35 @@ def test_merge_geocodes_prefers_resolved_then_existing(spark):
                                 "full_address string, latitude double, longitude double, site_id long")
     got = {r.full_address: (r.latitude, r.source) for r in st.merge_geocodes(existing, new).collect()}
     assert got == {"a": (5.0, "new"), "b": (1.0, "existing")}
+
+
+def test_audience_drivers_fixed_rows_and_importances(spark, small):
+    from oracle import duck
+    from recruitlens.plans import audience
+    rows = audience.audience_drivers(spark, small).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.section, {})[r.label] = r.value
+    con = duck(small)
+    bands = con.execute("""
+        WITH p AS (SELECT CASE WHEN responded = 'Y' THEN 1 ELSE 0 END AS y,
+                          CASE WHEN age > 0 AND age <= 18 THEN '0-18' WHEN age > 18 AND age <= 30 THEN '19-30'
+                               WHEN age > 30 AND age <= 45 THEN '31-45' WHEN age > 45 AND age <= 60 THEN '46-60'
+                               WHEN age > 60 AND age <= 100 THEN '60+' END AS band FROM people)
+        SELECT b.band, avg(p.y) / (SELECT avg(y) FROM p)
+        FROM (VALUES ('0-18'), ('19-30'), ('31-45'), ('46-60'), ('60+')) b(band) LEFT JOIN p USING (band)
+        GROUP BY b.band""").fetchall()
+    assert set(by["age_index"]) == {b for b, _ in bands}
+    for band, value in bands:
+        got = by["age_index"][band]
+        assert (got is None and value is None) or abs(got - value) < 1e-9
+    n, ones, cols = con.execute(
+        "SELECT count(*), count(*) FILTER (WHERE responded = 'Y'), "
+        "(SELECT count(*) FROM (DESCRIBE people)) - 2 FROM people").fetchall()[0]
+    assert by["class"] == {"0": pytest.approx((n - ones) / n), "1": pytest.approx(ones / n),
+                           "rows": float(n), "features": float(cols)}
+    imp = sorted(by["importance"].items(), key=lambda kv: -kv[1])
+    assert len(imp) == cols and all(v >= 0 for _, v in imp)
+    assert sum(v for _, v in imp) == pytest.approx(1.0)
+    assert imp[0][0] == "treatment_diabetes"
+    assert "diet_low_sugar" in [k for k, _ in imp[:5]]
