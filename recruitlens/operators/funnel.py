@@ -38,18 +38,34 @@ STAGES = ("contact_attempted", "contact_successful", "fov_scheduled", "fov", "co
           "randomized")
 
 
+def history_rows(log: DataFrame, field: str = "status",
+                 ignore: Sequence[str] = PRE_CONTACT_STATUSES) -> DataFrame:
+    """Change-log rows of ``field`` whose earlier value is present and past first contact."""
+    return log.where((F.col("field") == F.lit(field)) & F.col("old_value").isNotNull()
+                     & ~F.col("old_value").isin(*ignore))
+
+
+def history_keys(log: DataFrame, field: str = "status",
+                 ignore: Sequence[str] = PRE_CONTACT_STATUSES) -> DataFrame:
+    """Enrolment ids that have a status history (one row each)."""
+    return history_rows(log, field, ignore).select("enrolment_id").distinct()
+
+
 def status_history(log: DataFrame, field: str = "status",
                    ignore: Sequence[str] = PRE_CONTACT_STATUSES) -> DataFrame:
     """Per enrolment, its earlier statuses past first contact, comma-joined.
 
     Values are sorted by code point; repeated log rows and values all stay.
-    The list is per enrolment, so it is bounded by one record's change log.
+    Rows are first counted per (enrolment, value), partially before the
+    shuffle, so an enrolment with a very long change log reaches its task as
+    one row per distinct status; the sorted (value, count) pairs are then
+    expanded into the list.
     """
-    kept = log.where((F.col("field") == F.lit(field)) & F.col("old_value").isNotNull()
-                     & ~F.col("old_value").isin(*ignore))
-    return (kept.groupBy("enrolment_id")
-            .agg(F.array_join(F.sort_array(F.collect_list("old_value")), ",")
-                 .alias("status_history")))
+    counts = (history_rows(log, field, ignore)
+              .groupBy("enrolment_id", "old_value").agg(F.count(F.lit(1)).alias("_n")))
+    pairs = F.sort_array(F.collect_list(F.struct("old_value", "_n")))
+    expanded = F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["old_value"], p["_n"].cast("int"))))
+    return counts.groupBy("enrolment_id").agg(F.array_join(expanded, ",").alias("status_history"))
 
 
 def hyphen_free(c: str | Column) -> Column:
@@ -215,7 +231,7 @@ def referral_rows(enrolments: DataFrame, status_log: DataFrame, trial_records: D
     (protocol, patient id) with NULL screening ids spread over all partitions.
     """
     cur = current_enrolments(enrolments).withColumn("protocol", strip_ws("study_id"))
-    hist = status_history(status_log).select("enrolment_id", F.lit(True).alias("has_history"))
+    hist = history_keys(status_log).withColumn("has_history", F.lit(True))
     site_cols = sites.select("site_id", F.col("site_number"), F.col("name").alias("site_name"),
                              "country_code", F.col("country").alias("site_country"),
                              F.col("city").alias("site_city"), F.col("state").alias("site_state"),

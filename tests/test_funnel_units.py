@@ -111,3 +111,18 @@ def test_trial_attributes_lowest_record_and_earliest_randomization(spark):
                                      "ethnicity string, randomized_date date")
     got = [tuple(r) for r in fn.trial_attributes(df).collect()]
     assert got == [("P", "A1", None, "x", dt.date(2024, 1, 1))]
+
+
+def test_status_history_long_log_matches_brute_force(spark):
+    import random
+    random.seed(7)
+    values = ["Consented", "Screen Failed", "Dropped", "Éligible", "Received", None, "consented"]
+    rows = [(i, 1 if i % 3 else random.randint(2, 20), random.choice(["status", "status", "site"]),
+             random.choice(values)) for i in range(3000)]
+    log = spark.createDataFrame(rows, "log_id long, enrolment_id long, field string, old_value string")
+    got = {r.enrolment_id: r.status_history for r in fn.status_history(log).collect()}
+    want = {}
+    for _, e, f, v in rows:
+        if f == "status" and v is not None and v not in fn.PRE_CONTACT_STATUSES:
+            want.setdefault(e, []).append(v)
+    assert got == {e: ",".join(sorted(vs, key=lambda x: x.encode("utf-8"))) for e, vs in want.items()}
