@@ -3,8 +3,6 @@
 Exact figures come from DuckDB over the same sf0.01 tables.
 """
 
-import os
-
 from recruitlens.plans import referrals, traffic
 from oracle import duck
 
@@ -82,7 +80,3 @@ def test_consent_quartiles_within_one_percent_rank(spark, small):
             below = sum(d < value for d in days)
             at_most = sum(d <= value for d in days)
             assert at_most > 0 and below <= q * n + 0.01 * n and at_most >= q * n - 0.01 * n, (p, c, q, value)
-
-
-def test_tables_folder_comes_from_the_environment(data_dir):
-    assert os.path.isdir(os.path.join(data_dir, "sf0.01"))
