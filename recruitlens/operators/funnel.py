@@ -174,14 +174,15 @@ def trial_demographics(trial_records: DataFrame) -> DataFrame:
 
 
 def trial_attributes(trial_records: DataFrame) -> DataFrame:
-    """Per (protocol, hyphen-free patient id): race and ethnicity of the lowest record_id, and
-    the earliest randomization date of any of its records."""
+    """Per (protocol, hyphen-free patient id): race and ethnicity of the lowest record_id, the
+    earliest randomization date of any of its records, and whether any has one (``_trial_rand``)."""
     keyed = (trial_records.where(F.col("patient_id").isNotNull())
              .groupBy(F.col("protocol").alias("_t_protocol"), hyphen_free("patient_id").alias("_t_pid"))
              .agg(F.min_by(F.struct("race", "ethnicity"), F.col("record_id")).alias("_first"),
                   F.min("randomized_date").alias("_t_rand_date")))
     return keyed.select("_t_protocol", "_t_pid", F.col("_first.race").alias("_t_race"),
-                        F.col("_first.ethnicity").alias("_t_ethnicity"), "_t_rand_date")
+                        F.col("_first.ethnicity").alias("_t_ethnicity"), "_t_rand_date",
+                        F.col("_t_rand_date").isNotNull().alias("_trial_rand"))
 
 
 def randomized_on(trial_date: str = "_t_rand_date", enrolled: str = "enrolled_date",
@@ -221,7 +222,7 @@ def normalized_gender(c: str | Column) -> Column:
 
 
 def referral_rows(enrolments: DataFrame, status_log: DataFrame, trial_records: DataFrame,
-                  sites: DataFrame, campaigns: DataFrame) -> DataFrame:
+                  sites: DataFrame, campaigns: DataFrame, trial: DataFrame | None = None) -> DataFrame:
     """Current referrals with their site, channel, history and stage flags, test rows excluded.
 
     Joins run in an order that reuses partitioning: the change-log history is
@@ -229,6 +230,9 @@ def referral_rows(enrolments: DataFrame, status_log: DataFrame, trial_records: D
     shuffled by that key; the fixed site and campaign tables are small enough
     for Spark's size-checked broadcast; the trial lookup is a shuffle join on
     (protocol, patient id) with NULL screening ids spread over all partitions.
+    ``trial`` replaces that lookup with a richer one keyed the same way (for
+    example ``trial_attributes``), so a report needing more trial fields joins
+    the trial records once.
     """
     cur = current_enrolments(enrolments).withColumn("protocol", strip_ws("study_id"))
     hist = history_keys(status_log).withColumn("has_history", F.lit(True))
@@ -243,7 +247,8 @@ def referral_rows(enrolments: DataFrame, status_log: DataFrame, trial_records: D
             .join(site_cols, "site_id", "inner"))
     rows = exclude_test_referrals(rows)
     rows = rows.join(camp, "attribution_id", "left")
-    trial = randomized_trial_keys(trial_records)
+    if trial is None:
+        trial = randomized_trial_keys(trial_records)
     rows = rows.withColumn(
         "_e_pid", spread_null_key(hyphen_free("screening_id"), F.col("enrolment_id")))
     rows = (rows.join(trial, (rows["protocol"] == trial["_t_protocol"]) & (rows["_e_pid"] == trial["_t_pid"]), "left")

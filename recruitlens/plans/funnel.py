@@ -14,10 +14,10 @@ FUNNEL_DIMS = ("protocol", "ref_date", "channel", "site_number", "country_code")
 FUNNEL_COLUMNS = (*FUNNEL_DIMS, "referrals", *fn.STAGES)
 
 
-def funnel_rows(spark: SparkSession, root: str) -> DataFrame:
+def funnel_rows(spark: SparkSession, root: str, trial: DataFrame | None = None) -> DataFrame:
     """Current, non-test referrals of the tables under ``root`` with stage flags."""
     t = Tables(spark, root)
-    return fn.referral_rows(t.enrolments, t.status_log, t.trial_records, t.sites, t.campaigns)
+    return fn.referral_rows(t.enrolments, t.status_log, t.trial_records, t.sites, t.campaigns, trial)
 
 
 def referral_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -110,13 +110,8 @@ def referral_funnel_detail(spark: SparkSession, root: str, week_rule: str = "mon
     ethnicity are harmonised from the trial record or the coded answers.
     """
     t = Tables(spark, root)
-    rows = funnel_rows(spark, root)
-    trial = fn.trial_attributes(t.trial_records)
-    keyed = rows.withColumn(
-        "_e_pid", fn.spread_null_key(fn.hyphen_free("screening_id"), F.col("enrolment_id")))
-    joined = keyed.join(trial, (keyed["protocol"] == trial["_t_protocol"])
-                        & (keyed["_e_pid"] == trial["_t_pid"]), "left")
-    detail = fn.harmonize_demographics(joined).withColumns({
+    rows = funnel_rows(spark, root, trial=fn.trial_attributes(t.trial_records))
+    detail = fn.harmonize_demographics(rows).withColumns({
         "week_label": fn.week_label("ref_date", week_rule),
         "randomized_on": fn.randomized_on(),
         "gender": fn.normalized_gender("gender_code"),
