@@ -106,11 +106,12 @@ def test_funnel_counts_averages_match_brute_force(spark):
 
 def test_trial_attributes_lowest_record_and_earliest_randomization(spark):
     rows = [(5, "P", "A-1", "white", None, dt.date(2024, 3, 1)), (2, "P", "A1", None, "x", None),
-            (9, "P", "A--1", "asian", "y", dt.date(2024, 1, 1)), (3, "P", None, "z", "z", dt.date(2023, 1, 1))]
+            (9, "P", "A--1", "asian", "y", dt.date(2024, 1, 1)), (3, "P", None, "z", "z", dt.date(2023, 1, 1)),
+            (4, "P", "B-2", "black", None, None)]
     df = spark.createDataFrame(rows, "record_id long, protocol string, patient_id string, race string, "
                                      "ethnicity string, randomized_date date")
-    got = [tuple(r) for r in fn.trial_attributes(df).collect()]
-    assert got == [("P", "A1", None, "x", dt.date(2024, 1, 1))]
+    got = sorted(tuple(r) for r in fn.trial_attributes(df).collect())
+    assert got == [("P", "A1", None, "x", dt.date(2024, 1, 1), True), ("P", "B2", "black", None, None, False)]
 
 
 def test_status_history_long_log_matches_brute_force(spark):
