@@ -51,3 +51,12 @@ def test_scans_prune_columns_and_push_filters(spark, small):
     assert "PushedFilters: [IsNotNull(ts)" in plan or "PushedFilters" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "received_at" not in scan
+
+
+def test_detail_funnel_reads_trial_records_once_without_row_copies(spark, small):
+    plan = _plan_text(funnel.referral_funnel_detail(spark, small))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "trial_records" in line]
+    assert len(scans) == 1
+    assert "Expand" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
