@@ -80,34 +80,66 @@ def in_dates(df: DataFrame, start, end, col: str = "date") -> DataFrame:
 
 
 def sessionize(events: DataFrame, gap_seconds: int = 1800,
-               keys: Sequence[str] = ("user_id", "property_id")) -> DataFrame:
+               keys: Sequence[str] = ("user_id", "property_id"), chunk_seconds: int = 3600) -> DataFrame:
     """Rebuild sessions per user and property by an inactivity gap.
 
     Events are ordered by (ts, event_id); a new session starts when the
     next event comes more than ``gap_seconds`` after the previous one.
     Repeated deliveries of an event sit next to each other in that order
-    and are counted once. One shuffle by the keys and one sort do all the
-    work; a session's first event gives its source and medium.
+    and are counted once; a session's first event gives its source and
+    medium.
+
+    A very active user must not put all of their events into one task, so
+    each user's events are cut into chunks of ``chunk_seconds`` that are
+    sessionized independently. The pieces are then stitched: a chunk's first
+    session continues the previous chunk's last one when the gap between
+    them is within ``gap_seconds``, and such a run can pass through chunks
+    that hold a single continuing session. Stitching works on one row per
+    user and chunk, so its size is bounded by time, not by event volume.
     """
-    w = Window.partitionBy(*keys).orderBy("ts", "event_id")
-    prev_ts = F.lag("ts").over(w)
-    prev_id = F.lag("event_id").over(w)
-    flagged = events.withColumns({
-        "_repeat": F.coalesce(prev_id == F.col("event_id"), F.lit(False)),
-        "_new": prev_ts.isNull() | ((F.unix_micros(F.col("ts").cast("timestamp"))
-                                     - F.unix_micros(prev_ts.cast("timestamp"))) > F.lit(gap_seconds * 1_000_000)),
+    gap_us = gap_seconds * 1_000_000
+    us = F.unix_micros(F.col("ts").cast("timestamp"))
+    chunked = events.withColumns({"_us": us, "_chunk": F.floor(us / F.lit(chunk_seconds * 1_000_000))})
+    w = Window.partitionBy(*keys, "_chunk").orderBy("ts", "event_id")
+    prev_us = F.lag("_us").over(w)
+    flagged = chunked.withColumns({
+        "_repeat": F.coalesce(F.lag("event_id").over(w) == F.col("event_id"), F.lit(False)),
+        "_new": prev_us.isNull() | ((F.col("_us") - prev_us) > F.lit(gap_us)),
     })
     numbered = flagged.withColumn(
-        "_session", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    first = F.struct("ts", "event_id")
-    return numbered.groupBy(*keys, "_session").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
+        "_local", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = numbered.groupBy(*keys, "_chunk", "_local").agg(
+        F.min("_us").alias("_start_us"), F.max("_us").alias("_end_us"),
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count_if(~F.col("_repeat")).alias("events"),
         F.bool_or(F.coalesce(F.col("engaged"), F.lit(False))).alias("engaged"),
-        F.min_by("source", first).alias("source"),
-        F.min_by("medium", first).alias("medium"),
-    ).drop("_session")
+        F.min(F.struct("ts", "event_id", "source", "medium")).alias("_first"))
+
+    chunks = pieces.groupBy(*keys, "_chunk").agg(
+        F.min("_start_us").alias("_c_start"), F.max("_end_us").alias("_c_end"), F.max("_local").alias("_n"))
+    by_user = Window.partitionBy(*keys).orderBy("_chunk")
+    prev_end = F.lag("_c_end").over(by_user)
+    chunks = chunks.withColumn("_cont", F.coalesce((F.col("_c_start") - prev_end) <= F.lit(gap_us), F.lit(False)))
+    # A run of continued sessions starts at the last session of the latest
+    # earlier chunk that does not just pass the run on.
+    anchor = F.when(~((F.col("_n") == 1) & F.col("_cont")), F.struct(F.col("_chunk").alias("c"), F.col("_n").alias("l")))
+    chunks = chunks.withColumn("_origin", F.last(anchor, ignorenulls=True).over(
+        by_user.rowsBetween(Window.unboundedPreceding, -1)))
+
+    joined = pieces.join(chunks.select(*keys, "_chunk", "_cont", "_origin"), [*keys, "_chunk"])
+    continues = (F.col("_local") == 1) & F.col("_cont")
+    sessions = joined.withColumns({
+        "_sid_chunk": F.when(continues, F.col("_origin.c")).otherwise(F.col("_chunk")),
+        "_sid_local": F.when(continues, F.col("_origin.l")).otherwise(F.col("_local")),
+    })
+    merged = sessions.groupBy(*keys, "_sid_chunk", "_sid_local").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.bool_or("engaged").alias("engaged"),
+        F.min("_first").alias("_first"))
+    return merged.select(*keys, "session_start", "session_end", "events", "engaged",
+                         F.col("_first.source").alias("source"), F.col("_first.medium").alias("medium"))
 
 
 # Size of the distinct-count sketches: 2^14 slots. Up to about a thousand

@@ -107,3 +107,36 @@ def test_flatten_web_report_positions(spark):
     assert got[0].date == dt.date(2024, 1, 5) and got[0].sessions == 3 and got[0].active_users is None
     assert got[1].date is None and got[1].country is None
     assert [r.property_id for r in bad.collect()] == ["p2"]
+
+
+def test_sessionize_across_chunks_matches_brute_force(spark):
+    import random
+    random.seed(11)
+    base = dt.datetime(2024, 1, 1)
+    rows, event_id = [], 0
+    for user in ("u1", "u2", "u3"):
+        t = 0.0
+        for _ in range(120):
+            t += random.choice([5, 20, 45, 80, 95, 200, 400])
+            event_id += 1
+            row = (event_id, user, "p1", base + dt.timedelta(seconds=t), random.random() < 0.3,
+                   random.choice(["google", None, "fb"]), random.choice(["cpc", None]))
+            rows.append(row)
+            if random.random() < 0.1:
+                rows.append(row)
+    df = spark.createDataFrame(rows, "event_id long, user_id string, property_id string, ts timestamp_ntz, "
+                                     "engaged boolean, source string, medium string")
+    got = sorted(tuple(r) for r in tr.sessionize(df, gap_seconds=90, chunk_seconds=60).collect())
+    want = []
+    for user in ("u1", "u2", "u3"):
+        events = sorted({r for r in rows if r[1] == user}, key=lambda r: (r[3], r[0]))
+        session = [events[0]]
+        for prev, cur in zip(events, events[1:]):
+            if (cur[3] - prev[3]).total_seconds() > 90:
+                want.append(session)
+                session = []
+            session.append(cur)
+        want.append(session)
+    want = sorted((s[0][1], s[0][2], s[0][3], s[-1][3], len(s), any(e[4] for e in s), s[0][5], s[0][6])
+                  for s in want)
+    assert got == want
