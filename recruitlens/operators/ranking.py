@@ -48,3 +48,27 @@ def global_rank(df: DataFrame, key: str, order: Sequence[Column], rank_col: str
     ranked = tagged.withColumn("_local", local).join(F.broadcast(offsets), "_bucket")
     return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
         "_bucket", "_local", "_offset")
+
+
+def rank_within(df: DataFrame, group: str, value: str, tie: str, out: str = "rank") -> DataFrame:
+    """Add ``out``: the row number within ``group`` by ``value`` descending, then ``tie`` ascending.
+
+    Equal to ``row_number()`` over that window, but a large group's rows never
+    meet in one task: rows are counted per (group, value), each value's offset
+    is the count of rows with a larger value in its group (a window over one
+    row per group and value), and only rows that share both group and value
+    are ordered together. NULL groups and values take part as in the window.
+    """
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    larger_first = Window.partitionBy(group).orderBy(F.col(value).desc_nulls_last())
+    offsets = counts.select(
+        F.col(group).alias("_g"), F.col(value).alias("_v"),
+        F.coalesce(F.sum("_n").over(larger_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(group, value).orderBy(F.col(tie).asc_nulls_first()))
+    numbered = df.withColumn("_local", local)
+    joined = numbered.join(offsets, numbered[group].eqNullSafe(offsets["_g"])
+                           & numbered[value].eqNullSafe(offsets["_v"]))
+    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_g", "_v", "_offset", "_local")
+

@@ -140,3 +140,25 @@ def test_sessionize_across_chunks_matches_brute_force(spark):
     want = sorted((s[0][1], s[0][2], s[0][3], s[-1][3], len(s), any(e[4] for e in s), s[0][5], s[0][6])
                   for s in want)
     assert got == want
+
+
+def test_rank_within_matches_row_number(spark):
+    from pyspark.sql import Window
+    from recruitlens.operators.ranking import rank_within
+    import random
+    random.seed(5)
+    # One hot group, a NULL group, NULL values and NULL tie keys.
+    rows = [(random.choice(["hot"] * 6 + ["a", "b", None]), random.choice([1, 2, 3, 3, 9, None]),
+             random.choice([None] + list(range(500))), i) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, v int, t int, i int")
+    got = {r.i: r.rank for r in rank_within(df, "g", "v", "t").collect()}
+    window = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("t").asc_nulls_first(), F.col("i"))
+    ranks = {r.i: r.rn for r in df.withColumn("rn", F.row_number().over(window)).collect()}
+    # Ties in (v, t) may be numbered in either order; the multiset of ranks per (g, v, t) must agree.
+    key = {r[3]: (r[0], r[1], r[2]) for r in rows}
+    by_key_got, by_key_want = {}, {}
+    for i, rank in got.items():
+        by_key_got.setdefault(key[i], []).append(rank)
+    for i, rank in ranks.items():
+        by_key_want.setdefault(key[i], []).append(rank)
+    assert {k: sorted(v) for k, v in by_key_got.items()} == {k: sorted(v) for k, v in by_key_want.items()}
