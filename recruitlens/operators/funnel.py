@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recruitlens.functions.columns import (
-    ci_contains, not_true, norm_channel, strip_ws, title_case)
+    ci_contains, norm_channel, strip_ws, title_case)
 from recruitlens.operators.dedupe import current_enrolments, keep_first
 
 # CRM statuses a referral holds before anyone has tried to reach the person.

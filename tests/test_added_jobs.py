@@ -1,6 +1,3 @@
-import pandas as pd
-from pyspark.sql import functions as F
-
 from recruitlens.operators.sites import tier_colour
 from recruitlens.plans import costs, funnel
 from recruitlens.sources.tables import Tables

@@ -1,8 +1,6 @@
 import datetime as dt
 import decimal
 
-from pyspark.sql import functions as F
-
 from recruitlens.operators import costs as co
 from recruitlens.operators import forecast as fc
 

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from recruitlens.functions.columns import title_case
 from recruitlens.operators import funnel as fn
 

@@ -1,8 +1,6 @@
 import os
 import uuid
 
-from pyspark.sql import functions as F
-
 from recruitlens.operators.dedupe import current_enrolments
 from recruitlens.plans import funnel, incremental
 from recruitlens.plans.incremental import UPSERT_COLUMNS

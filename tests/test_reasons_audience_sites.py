@@ -4,8 +4,6 @@ from collections import Counter
 
 import pytest
 
-from pyspark.sql import functions as F
-
 from recruitlens.operators import audience as au
 from recruitlens.operators import reasons as rs
 from recruitlens.operators import sites as st
