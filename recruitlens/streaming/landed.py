@@ -16,6 +16,7 @@ from recruitlens.operators.dedupe import current_version_order, keep_first
 from recruitlens.session import sub_path
 
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_MINUTE = 60_000_000
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s: int | None = None):
@@ -125,21 +126,31 @@ def stream_daily_referrals(spark: SparkSession, landing: str, schema: T.StructTy
 # --- hourly traffic ------------------------------------------------------
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out: str) -> DataFrame:
-    """Add ``out``: the greatest ``value_col`` among rows with a strictly smaller ``order_col``.
-
-    Rows are bucketed by the hour of ``order_col``; each bucket computes its
-    running maximum on its own and takes the maxima of all earlier buckets
-    from a small per-bucket table, so no step needs the whole input in one task.
+    """Add ``out``: the greatest ``value_col`` among rows with a strictly smaller ``order_col``, in
+    microseconds since the epoch (NULL for the earliest rows).
+
+    Rows are bucketed by the hour and the minute of ``order_col``. Each minute
+    computes its running maximum on its own; earlier minutes of the same hour
+    come from a table of one row per minute, and earlier hours from a table of
+    one row per hour. No step orders more than one minute of rows together,
+    and the only unpartitioned window runs over the hour table.
     """
     order_us = F.unix_micros(F.col(order_col).cast("timestamp"))
     keyed = df.withColumns({"_o": order_us, "_b": F.floor(order_us / F.lit(MICROS_PER_HOUR)),
+                            "_m": F.floor(order_us / F.lit(MICROS_PER_MINUTE)),
                             "_v": F.unix_micros(F.col(value_col).cast("timestamp"))})
-    per_bucket = keyed.groupBy("_b").agg(F.max("_v").alias("_bmax"))
-    before = per_bucket.withColumn("_earlier", F.max("_bmax").over(
-        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).drop("_bmax")
-    inside = F.max("_v").over(Window.partitionBy("_b").orderBy("_o").rangeBetween(Window.unboundedPreceding, -1))
-    out_df = keyed.withColumn("_inside", inside).join(before, "_b", "left")
-    return out_df.withColumn(out, F.greatest(F.col("_inside"), F.col("_earlier"))).drop("_o", "_b", "_v", "_inside", "_earlier")
+    per_minute = keyed.groupBy("_b", "_m").agg(F.max("_v").alias("_mmax"))
+    minutes_before = per_minute.select("_b", "_m", F.max("_mmax").over(
+        Window.partitionBy("_b").orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier_m"))
+    per_hour = per_minute.groupBy("_b").agg(F.max("_mmax").alias("_bmax"))
+    hours_before = per_hour.select("_b", F.max("_bmax").over(
+        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier_b"))
+    inside = F.max("_v").over(Window.partitionBy("_m").orderBy("_o").rangeBetween(Window.unboundedPreceding, -1))
+    out_df = (keyed.withColumn("_inside", inside)
+              .join(minutes_before, ["_b", "_m"], "left")
+              .join(hours_before, "_b", "left"))
+    return out_df.withColumn(out, F.greatest(F.col("_inside"), F.col("_earlier_m"), F.col("_earlier_b"))).drop(
+        "_o", "_b", "_m", "_v", "_inside", "_earlier_m", "_earlier_b")
 
 
 def stream_hourly_traffic(spark: SparkSession, landing: str, schema: T.StructType, state: str,

@@ -58,3 +58,21 @@ def test_detail_funnel_reads_trial_records_once_without_row_copies(spark, small)
     assert "Expand" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_prior_max_matches_brute_force(spark):
+    import datetime as dt
+    import random
+    from recruitlens.streaming.landed import prior_max
+    random.seed(3)
+    base = dt.datetime(2024, 5, 1)
+    # Receive times cluster in a few minutes and hours, with ties, so every level of the lookup is used.
+    rows = [(i, base + dt.timedelta(seconds=random.choice([0, 5, 5, 59, 61, 130, 3599, 3600, 3700, 7300])
+                                    + random.randint(0, 3) * 17),
+             base + dt.timedelta(minutes=random.randint(-500, 500))) for i in range(300)]
+    df = spark.createDataFrame(rows, "i int, received_at timestamp_ntz, ts timestamp_ntz")
+    got = {r.i: r.prior for r in prior_max(df, "received_at", "ts", "prior").collect()}
+    epoch = dt.datetime(1970, 1, 1)
+    for i, received, _ in rows:
+        earlier = [(t - epoch) // dt.timedelta(microseconds=1) for _, r, t in rows if r < received]
+        assert got[i] == (max(earlier) if earlier else None), i
