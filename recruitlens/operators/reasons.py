@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recruitlens.functions.columns import strip_ws
+from recruitlens.session import materialize
 
 # CRM statuses of referrals that failed to qualify.
 DISQUALIFIED_STATUSES = ("Contacted - Not Suitable", "Pre-review Failed", "Screen Failed")
@@ -185,8 +186,11 @@ def key_phrases(docs: DataFrame, doc_id: str, text: str, k: int = 20) -> DataFra
 
     idf = ln((1 + N) / (1 + df)) + 1. All steps are grouped aggregations
     and joins on term or document; only the document count N reaches the
-    driver, as one number.
+    driver, as one number. The documents are written below the checkpoint
+    folder first, so counting them does not run their upstream job a second
+    time.
     """
+    docs = materialize(docs.select(doc_id, text))
     n_docs = docs.count()
     tf = note_terms(docs, doc_id, text)
     idf = (tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
