@@ -105,10 +105,12 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, total: int, spread: Col
                        *[found[v].alias(v) for v in values])
 
 
-def add_columns(rows: DataFrame, text: str, schema: str, start: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+def add_columns(rows: DataFrame, text: str, schema: str, start: Callable[[], Callable[..., list[pa.Array]]],
+                also: tuple[str, ...] = ()) -> DataFrame:
     """Append columns that a Python function computes from a column of texts.
 
-    ``start`` runs once in each task and returns a function from some texts to one array per column of ``schema``.
+    ``start`` runs once in each task and returns a function from some texts, and the columns ``also`` beside them, to
+    one array per column of ``schema``.
     It gets the texts in slices (see SLICE_BYTES), so neither a batch of long texts nor its results pile up in memory.
     Columns of ``rows`` that bear a name of ``schema`` are replaced.
     """
@@ -123,6 +125,6 @@ def add_columns(rows: DataFrame, text: str, schema: str, start: Callable[[], Cal
             texts = batch.column(text)
             for first, last in text_slices(texts):
                 part = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([*part.columns, *compute(part.column(text))], [*kept, *added.names])
+                yield pa.RecordBatch.from_arrays([*part.columns, *compute(*(part.column(c) for c in (text, *also)))], [*kept, *added.names])
 
     return rows.select(*kept).mapInArrow(work, StructType([*rows.select(*kept).schema, *added]))
