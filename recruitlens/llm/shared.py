@@ -99,7 +99,9 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, total: int, spread: Col
     hot = packed.where(F.col("_group.group_size") * HOT_GROUPS > total)
     rows = rows.join(F.broadcast(hot.withColumnRenamed("_group", "_hot")), key, "left")
     rows = rows.withColumn("_salt", F.when(F.col("_hot").isNull() & F.col(key).isNotNull(), 0).otherwise(spread))
-    rows = rows.join(packed.withColumn("_salt", F.lit(0).cast("long")), [key, "_salt"], "left")
+    # Always 0, but not a literal: Spark would drop a constant from the join's keys and gather all null keys in one task.
+    zero = F.least(F.col("_group.group_size"), F.lit(0)).cast("long")
+    rows = rows.join(packed.withColumn("_salt", zero), [key, "_salt"], "left")
     found = F.coalesce("_hot", "_group")
     return rows.select(*[c for c in rows.columns if c not in ("_salt", "_hot", "_group")],
                        *[found[v].alias(v) for v in values])
