@@ -51,27 +51,13 @@ def ci_contains(c: ColumnOrName, needle: str) -> Column:
     return F.lower(col(c)).contains(needle.lower())
 
 
-def not_true(c: Column) -> Column:
-    """True unless ``c`` is true; a NULL test counts as not true."""
-    return ~F.coalesce(c, F.lit(False))
-
-
 def title_case(c: ColumnOrName) -> Column:
-    """Title case where words also break at any non-alphanumeric character.
+    """Title case where words also break at '/' and '-'.
 
     Spark's ``initcap`` breaks only at spaces, so 'african american/black'
-    would keep a lower-case 'black'. Every character that follows a letter or
-    digit is lower-cased and every other one upper-cased.
+    would keep a lower-case 'black'. An apostrophe stays within its word.
     """
-    parts = F.split(F.lower(col(c)), r"(?<=[^\p{L}\p{N}])")
+    parts = F.split(F.lower(col(c)), r"(?<=[\s/-])")
     return F.array_join(
         F.transform(parts, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))),
         "")
-
-
-def date_of(c: ColumnOrName) -> Column:
-    return F.to_date(col(c))
-
-
-def month_start(c: ColumnOrName) -> Column:
-    return F.trunc(col(c), "month")

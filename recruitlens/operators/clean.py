@@ -4,16 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_DICTIONARY_ROWS = 100_000
-
-
-def read_query(spark: SparkSession, sql: str, params: Mapping[str, object] | None = None) -> DataFrame:
-    """Run a stored or templated query over registered tables with bound parameters."""
-    return spark.sql(sql, args=dict(params or {}))
-
 
 def conform(df: DataFrame, columns: Mapping[str, str], required: Sequence[str] = (),
             defaults: Mapping[str, object] | None = None) -> DataFrame:
@@ -37,16 +30,13 @@ def conform(df: DataFrame, columns: Mapping[str, str], required: Sequence[str] =
 
 
 def rename_by_dictionary(df: DataFrame, dictionary: DataFrame, field: str = "field_name",
-                         display: str = "display_name", max_rows: int = MAX_DICTIONARY_ROWS) -> DataFrame:
+                         display: str = "display_name") -> DataFrame:
     """Lower-case column names, then map field names to display names; unmapped names stay.
 
-    The dictionary is metadata (one row per field) and is collected with a
-    size check.
+    Only entries for the table's own columns are read, one for each.
     """
-    rows = dictionary.select(F.lower(field).alias("f"), display).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"dictionary has more than {max_rows} rows")
-    names = {r["f"]: r[display] for r in rows if r["f"] is not None and r[display] is not None}
+    own = dictionary.where(F.lower(field).isin([c.lower() for c in df.columns]) & F.col(display).isNotNull())
+    names = {r["f"]: r["d"] for r in own.groupBy(F.lower(field).alias("f")).agg(F.min(display).alias("d")).collect()}
     return df.toDF(*[names.get(c.lower(), c.lower()) for c in df.columns])
 
 
@@ -100,10 +90,3 @@ def union_study_counts(a: DataFrame, b: DataFrame, key: str = "protocol", value:
     if on_conflict == "max":
         return both.groupBy(key).agg(F.max(value).alias(value))
     return both
-
-
-def attribute_ads(ads: DataFrame, outcomes: DataFrame, ad_key: str = "ad_id", content_key: str = "content",
-                  keep_unmatched: bool = False) -> DataFrame:
-    """Join ad records to outcome rows by id; unmatched outcomes stay only with ``keep_unmatched``."""
-    how = "right" if keep_unmatched else "inner"
-    return ads.join(outcomes, ads[ad_key] == outcomes[content_key], how)

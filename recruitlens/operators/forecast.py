@@ -66,7 +66,7 @@ def scenario_cpr(scenarios: DataFrame, totals: DataFrame) -> DataFrame:
     total_sites = F.aggregate(F.col("sites"), F.lit(0).cast("long"),
                               lambda acc, s: acc + F.coalesce(s["sites"], F.lit(0)).cast("long"))
     s = scenarios.withColumns({
-        "volume": F.col("patient_goal") * (F.col("contribution_pct") / F.lit(100.0)),
+        "volume": F.col("patient_goal") * F.col("contribution_pct") / F.lit(100.0),
         "total_sites": F.coalesce(total_sites, F.lit(0).cast("long")),
         "complexity_adj": F.coalesce(F.try_element_at(comp, F.col("complexity")), F.lit(0.0)),
     })
@@ -89,7 +89,7 @@ def country_mix(scen: DataFrame, sites: DataFrame, means: DataFrame, baseline: s
     missing or the baseline is 0.
     """
     keyed = scen.select("scenario_id", "therapy_area", "indication", "volume", "cpr", "total_sites")
-    rows = keyed.join(sites, "scenario_id", "inner")
+    rows = keyed.where("total_sites > 0").join(sites, "scenario_id", "inner")
     m_c = means.select(F.col("f_area").alias("_a"), F.col("f_indication").alias("_i"),
                        F.col("country").alias("_c"), F.col("mean_cpr").alias("m_country"))
     m_b = means.where(F.col("country") == F.lit(baseline)).select(
@@ -118,7 +118,8 @@ def funnel_budget(scen: DataFrame) -> DataFrame:
     """Work back from the patient volume to stage counts, cost per patient and budget.
 
     Each figure is truncated, cost per patient before the budget; figures
-    that divide by the pass-through rate are NULL when it is 0.
+    are NULL when a rate that they divide by is 0. The volume has whole
+    hundredths, so the budget is worked out exactly.
     """
     f = F.col("fov_pct") / F.lit(100.0)
     c = F.col("consent_pct") / F.lit(100.0)
@@ -128,11 +129,11 @@ def funnel_budget(scen: DataFrame) -> DataFrame:
     cpp = F.when(ok, (F.col("final_cpr") / f / c / p).cast("long"))
     return scen.withColumns({
         "referrals": F.when(ok, (vol / f / c / p).cast("long")),
-        "fovs": F.when(ok, (vol / c / p).cast("long")),
+        "fovs": F.when((p != 0) & (c != 0), (vol / c / p).cast("long")),
         "consents": F.when(p != 0, (vol / p).cast("long")),
         "rands": vol.cast("long"),
         "cost_per_patient": cpp,
-    }).withColumn("budget", (vol * F.col("cost_per_patient")).cast("long"))
+    }).withColumn("budget", F.floor(F.round(vol * 100).cast("decimal(20,0)") * F.col("cost_per_patient") / 100).cast("long"))
 
 
 def country_summary(mix: DataFrame, scen: DataFrame) -> DataFrame:

@@ -25,7 +25,6 @@ DEFAULT_NOTE_RULES = (
     ("Transportation Issues", r".*(location far|travel|another country).*"),
 )
 FALLBACK = "Other"
-MAX_RULES = 10_000
 
 
 def disqualified(df: DataFrame, studies: Sequence[str] | None = None,
@@ -75,7 +74,7 @@ def search_form(pattern: str) -> str:
     """
     out = []
     for alt in top_level_alternatives(pattern):
-        while alt.startswith(".*"):
+        while alt.startswith(".*") and alt[2:3] not in ("?", "+", "{"):
             alt = alt[2:]
         while alt.endswith(".*") and not alt.endswith("\\.*"):
             alt = alt[:-2]
@@ -109,16 +108,9 @@ def classify_reasons(df: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_N
     return df.withColumn("reason", reason)
 
 
-def rules_from_table(rules: DataFrame, max_rules: int = MAX_RULES) -> list[tuple[str, str]]:
-    """Collect a (priority, category, pattern) rule table in priority order.
-
-    Rule tables are small by nature; a table above ``max_rules`` rows is
-    refused rather than pulled to the driver.
-    """
-    rows = rules.orderBy("priority").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"rule table has more than {max_rules} rows")
-    return [(r["category"], r["pattern"]) for r in rows]
+def rules_from_table(rules: DataFrame) -> list[tuple[str, str]]:
+    """The (priority, category, pattern) rows of a rule table as configuration, in priority order."""
+    return [(r["category"], r["pattern"]) for r in rules.orderBy("priority").collect()]
 
 
 def classify_by_rule_table(df: DataFrame, rules: Sequence[tuple[str, str]],

@@ -103,6 +103,9 @@ def upsert_batches(spark: SparkSession, landed: DataFrame, state: str, days_per_
                    compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Merge landed rows into the stored current table batch by batch, in day order.
 
+    The last committed day is merged again, since more of its rows may have
+    landed after that commit; merging a row twice changes nothing.
+
     Each commit writes the batch's newest row per key as a delta; every
     ``compact_every`` commits the base and deltas are folded into a new
     base. ``stop_after`` ends the run after that many commits (a planned
@@ -111,7 +114,7 @@ def upsert_batches(spark: SparkSession, landed: DataFrame, state: str, days_per_
     last commit.
     """
     version, last, base = last_commit(spark, state)
-    pending = [d for d in batch_dates(landed) if last is None or d > last]
+    pending = [d for d in batch_dates(landed) if last is None or d >= last]
     done = 0
     for days in _groups(pending, days_per_commit):
         if stop_after is not None and done >= stop_after:

@@ -2,7 +2,7 @@
 -- Per scenario and listed country: cost modifier against the US, sites, patients and country CPR,
 -- plus a 'Summary' row with the total sites, the whole volume and the blended CPR.
 WITH s AS (
-  SELECT *, patient_goal * (contribution_pct / 100.0) AS volume,
+  SELECT *, patient_goal * contribution_pct / 100.0 AS volume,
          coalesce(list_sum(list_transform(sites, lambda x: coalesce(x.sites, 0))), 0) AS total_sites,
          CASE complexity WHEN 'Lowest' THEN -0.3 WHEN 'Low' THEN -0.2 WHEN 'Mid' THEN 0.0
                          WHEN 'High' THEN 0.25 WHEN 'Highest' THEN 1.0 ELSE 0.0 END AS adj

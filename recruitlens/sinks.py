@@ -34,13 +34,6 @@ def write_json_records(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
-def write_by_month(df: DataFrame, path: str, date_col: str, part_col: str = "month") -> None:
-    """Write a table partitioned by the month of ``date_col``; only months present are replaced."""
-    (df.withColumn(part_col, F.date_format(date_col, "yyyy-MM"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(path))
-
-
 def publish_snapshot(df: DataFrame, root: str, run_ts: dt.datetime) -> None:
     """Publish ``df`` as one run under ``root``.
 

@@ -46,7 +46,7 @@ def test_funnel_plan_has_no_row_copies_python_or_cartesian(spark, small):
 def test_scans_prune_columns_and_push_filters(spark, small):
     from recruitlens.plans import traffic
     plan = _plan_text(traffic.traffic_report(spark, small))
-    assert "PushedFilters: [IsNotNull(ts)" in plan or "PushedFilters" in plan
+    assert "PushedFilters: [IsNotNull(ts)" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "received_at" not in scan
 
