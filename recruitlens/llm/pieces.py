@@ -21,6 +21,9 @@ SPACE = "▁"  # stands for a space inside pieces
 CACHED_WORDS = 500_000
 CACHED_CHARS = 40
 
+#: New words are encoded so many at a time, as one text.
+WORDS_AT_ONCE = 1_000
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """Field numbers and values of a serialized protocol buffer."""
@@ -130,19 +133,23 @@ class Codec:
         # If no piece runs over the start of a word and the text is taken as it is, words have the same ids everywhere.
         self.by_word = not self.normalize.trie and not self.normalize.trim and self.normalize.prefix and not any(
             SPACE in p.lstrip(SPACE) for p in pieces)
+        self.first = np.array([p.startswith(SPACE) for p in pieces])
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         if not self.by_word or SPACE in text:
-            return np.array(self.model.encode(text), dtype=np.int32)
+            return self.model.encode_as_numpy(text)
         runs = "  " in text or text[:1] == " " or text[-1:] == " "
         words = [w[1:] for w in re.findall(" +[^ ]*", " " + text)] if runs else text.split(" ")
         known = self.words
         if len(known) > CACHED_WORDS:
             known.clear()
         missed = [w for w in set(words) if w not in known]
-        known.update((w, np.array(ids, dtype=np.int32).tobytes())
-                     for w, ids in zip(missed, self.model.encode(missed, num_threads=1)))
+        if runs:
+            known.update((w, self.model.encode_as_numpy(w).tobytes()) for w in missed if " " in w)
+        single = [w for w in missed if w and " " not in w] if runs else missed
+        for i in range(0, len(single), WORDS_AT_ONCE):
+            known.update(self._encode_words(single[i:i + WORDS_AT_ONCE]))
         known[""] = np.int32(self.model.piece_to_id(SPACE)).tobytes()  # the space that ends a text
         ids = np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.int32)
         for word in missed:
@@ -150,6 +157,13 @@ class Codec:
                 del known[word]
         return ids
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids, from one call for all: only the first piece of a word starts with the space sign."""
+        ids = self.model.encode_as_numpy(" ".join(words))
+        edges = (4 * np.append(np.flatnonzero(self.first[ids]), len(ids))).tolist()
+        data = ids.tobytes()
+        return ((w, data[begin:end]) for w, begin, end in zip(words, edges, edges[1:]))
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the text's pieces and the end id, and the first and last source byte of each (end exclusive)."""
         end = np.int32(self.model.eos_id())
@@ -210,7 +224,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids") -> Data
 
     def start():
         codec = _codec(model)
-        return lambda lists: [pa.array([codec.model.decode(i.values.to_pylist()) if i.is_valid else "" for i in lists],
+        return lambda lists: [pa.array([codec.model.decode(i.values.to_numpy().tolist()) if i.is_valid else "" for i in lists],
                                        pa.string())]
 
     return add_columns(encoded, ids, "decoded string", start)

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
@@ -59,6 +60,16 @@ def test_pieces_round_trip(docs):
         assert r.ends[-1] == len(text.encode()) and r.begins[1:] == r.ends[:-1]
 
 
+def test_ids_of_random_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        codec = pieces.Codec(f.read())
+    rng = random.Random(3)
+    parts = ["a", " ", "  ", "word", "▁", "é", "\n", "日本", "🎉", "x" * 50, "\x00", "</s>", "<0x0A>", "ab cd"]
+    for _ in range(5_000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        assert codec.encode(text)[0].tolist() == codec.model.encode(text, add_eos=True), text
+
+
 def test_normalisation_by_character_map():
     library = SentencePieceNormalizer(rule_name="nmt_nfkc")
     own = pieces.Normalizer(library.serialized_model_proto())
