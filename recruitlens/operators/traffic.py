@@ -46,28 +46,19 @@ def traffic_counts(events: DataFrame, dims: Sequence[str] = TRAFFIC_DIMS) -> Dat
 
     Repeated deliveries of an event do not change distinct counts, so they
     need no separate pass. Events are first reduced to one row per group,
-    user and session; sessions and users are then counted from that reduced
-    table, so no single aggregate carries several distinct counts.
+    user and session. Each such row then stands for its user and for its
+    session, so one aggregate counts both and the events are read once.
     """
     per_session = (events.groupBy(*dims, "user_id", "session_id")
                    .agg(F.bool_or(F.coalesce(F.col("engaged"), F.lit(False))).alias("_engaged")))
-    sessions = (per_session.where(F.col("session_id").isNotNull())
-                .groupBy(*dims, "session_id").agg(F.lit(1).alias("_one"))
-                .groupBy(*dims).agg(F.count(F.lit(1)).alias("sessions")))
-    users = (per_session.where(F.col("user_id").isNotNull())
-             .groupBy(*dims, "user_id").agg(F.bool_or("_engaged").alias("_engaged"))
-             .groupBy(*dims).agg(F.count(F.lit(1)).alias("users"),
-                                 F.count_if(F.col("_engaged")).alias("active_users")))
-    sessions = sessions.select(*[F.col(k).alias(f"_s_{k}") for k in dims], "sessions")
-    cond = None
-    for k in dims:
-        c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
-        cond = c if cond is None else cond & c
-    both = users.join(sessions, cond, "full")
-    return both.select(*[F.coalesce(F.col(k), F.col(f"_s_{k}")).alias(k) for k in dims],
-                       F.coalesce(F.col("sessions"), F.lit(0)).cast("long").alias("sessions"),
-                       F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"),
-                       F.coalesce(F.col("active_users"), F.lit(0)).cast("long").alias("active_users"))
+    who = F.array(F.struct(F.lit(True).alias("user"), F.col("user_id").alias("id")),
+                  F.struct(F.lit(False).alias("user"), F.col("session_id").alias("id")))
+    return (per_session.select(*dims, "_engaged", F.inline(who).alias("_user", "_id"))
+            .where(F.col("_id").isNotNull())
+            .groupBy(*dims, "_user", "_id").agg(F.bool_or("_engaged").alias("_engaged"))
+            .groupBy(*dims).agg(F.count_if(~F.col("_user")).alias("sessions"),
+                                F.count_if(F.col("_user")).alias("users"),
+                                F.count_if(F.col("_user") & F.col("_engaged")).alias("active_users")))
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
