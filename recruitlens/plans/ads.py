@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recruitlens.operators import ads as ad
 from recruitlens.operators.ranking import global_rank
+from recruitlens.sinks import write_csv
 from recruitlens.sources.payloads import flatten_ads
 from recruitlens.sources.tables import Tables
 
@@ -62,3 +63,8 @@ def ranked_creatives(spark: SparkSession, root: str) -> DataFrame:
     ranked = global_rank(creatives, "segment_referrals", order)
     return ranked.select("rank", "ad_id", "title", "body", "image_url", "call_to_action",
                          "sessions", "referrals", "segment_sessions", "segment_referrals")
+
+
+def export_ranked_creatives(spark: SparkSession, root: str, path: str) -> None:
+    """Write the full ranked creative table as CSV with a header."""
+    write_csv(ranked_creatives(spark, root), path)

@@ -162,3 +162,9 @@ def test_rank_within_matches_row_number(spark):
     for i, rank in ranks.items():
         by_key_want.setdefault(key[i], []).append(rank)
     assert {k: sorted(v) for k, v in by_key_got.items()} == {k: sorted(v) for k, v in by_key_want.items()}
+
+
+def test_traffic_counts_read_events_once(spark, tiny):
+    from recruitlens.plans.traffic import traffic_extract
+    plan = traffic_extract(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

@@ -75,3 +75,15 @@ def test_snapshot_rerun_replaces_only_its_run(spark, scratch):
     runs = {(r.run_ts, r.x) for r in sinks.read_snapshot_runs(spark, root).collect()}
     assert runs == {(r1, 1), (r1, 2), (r2, 4)}
     assert [r.x for r in sinks.read_snapshot(spark, root).collect()] == [4]
+
+
+def test_report_exports_round_trip(spark, tiny, scratch):
+    for export, job in ((ads.export_ranked_creatives, ads.ranked_creatives),
+                        (projects.export_summary_report, projects.executive_summary_report)):
+        path = os.path.join(scratch, job.__name__)
+        export(spark, tiny, path)
+        wanted = job(spark, tiny)
+        found = read_csv(spark, path, wanted.schema)
+        assert found.columns == wanted.columns
+        # The reader takes an empty field for a missing value.
+        assert_same_rows(rows_of_spark(found), rows_of_spark(wanted.replace("", None)))
