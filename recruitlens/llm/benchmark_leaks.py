@@ -35,6 +35,16 @@ _FILTER_BITS = 22
 _AT_ONCE = 1_000_000  # word comparisons that a task makes at a time
 
 
+def _folded(texts: pa.Array) -> pa.Array:
+    """The texts without differences of case, by the rules of Unicode: É is é, and STRASSE is straße."""
+    def fold(text: bytes | None) -> bytes | None:
+        if text is None or text.isascii():  # ASCII capitals are left to ALPHANUMERIC
+            return text
+        return text.decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+
+    return pa.array([fold(t) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+
 def _seed_hashes(words: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
     """Hash of the compared words at every place where the seed fits."""
     n = max(0, len(words) - seed[-1])
@@ -115,7 +125,7 @@ def _blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[Block]:
     """The benchmark in blocks of at most BLOCK_WORDS words and one item."""
     ids, parts, size = [], [], 0
     for row in benchmark.select(key, text).where(F.col(text).isNotNull()).toLocalIterator():
-        words = word_hashes(joined_bytes(pa.array([row[1]]))[0], ALPHANUMERIC)[2]
+        words = word_hashes(joined_bytes(_folded(pa.array([row[1]])))[0], ALPHANUMERIC)[2]
         if ids and size + len(words) > BLOCK_WORDS:
             yield Block(ids, np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts]))))
             ids, parts, size = [], [], 0
@@ -130,7 +140,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """One row for each document and benchmark item of which a passage stands in the document.
 
-    Words are runs of letters and digits in lower case, so case and punctuation don't matter. Spaced seeds propose
+    Words are runs of letters and digits; case (of all alphabets) and punctuation don't matter. Spaced seeds propose
     alignments of item and document; each is then compared word by word (see WINDOW and tolerated). Columns: ``key``,
     ``item_key``, first_word (place of the passage in the document) and equal_words (of the whole alignment). Clean,
     null and empty documents have no row; items of fewer than five words never match. Repeated rows repeat theirs.
@@ -148,7 +158,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
             for batch in batches:
                 for first, last in text_slices(batch.column("_text")):
                     part = batch.slice(first, last - first)
-                    data, starts = joined_bytes(part.column("_text"))
+                    data, starts = joined_bytes(_folded(part.column("_text")))
                     begin, _, words = word_hashes(data, ALPHANUMERIC)
                     if not len(words):
                         continue

@@ -49,3 +49,11 @@ def test_leaks(spark, monkeypatch):
     kept = leaks.drop_leaks(docs, bench)
     assert kept.columns == docs.columns and kept.count() == docs.count() - len({i for i, _ in wanted})
     assert leaks.benchmark_leaks(docs, bench.limit(0)).count() == leaks.benchmark_leaks(docs.limit(0), bench).count() == 0
+
+
+def test_case_of_all_alphabets(spark):
+    item = "élan où été straße größe ñandú οδός журнал çedilla même forêt über"
+    docs = spark.createDataFrame([(1, f"So: {item.upper()}!"), (2, item), (3, item[:30])], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item), (8, item.upper())], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.equal_words) for r in leaks.benchmark_leaks(docs, bench).collect()}
+    assert found == {(1, 7, 1, 12), (1, 8, 1, 12), (2, 7, 0, 12), (2, 8, 0, 12)}
