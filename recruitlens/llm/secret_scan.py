@@ -8,6 +8,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,12 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "sec
 #: A literal counts as a secret from this score on: name weight times how random the literal looks (0 to 1).
 LEAST_SCORE = 0.5
 
+#: Literals up to this length are kept as they are, longer ones as a Summary.
+KEPT_CHARS = 200
+
+#: A character counts at most so often when the randomness of a literal is measured, so padding does not hide the rest.
+REPEATS = 32
+
 # name = value, name: value, "name": value, name := value or name => value; a value is one or more quoted strings or
 # names joined by +, or a bare word. Possessive repeats keep the search linear in texts without assignments.
 _VALUE = r"\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'|[A-Za-z0-9_$./+=@!#%^&*~-]++"
@@ -38,7 +45,35 @@ _PAIR = re.compile(rf"(?<![\w$.-])([A-Za-z_$][\w$.-]*+)[\"']?[\x20\t]*+(?::=|=>|
                    rf"((?:{_VALUE})(?:[\x20\t]*+\+[\x20\t]*+(?:{_VALUE}))*+)")
 _ITEM = re.compile(_VALUE)
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
-_PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|<.*|\$.*|%.*|\{.*|change.?me.*|example.*|your.*|none|null|true|false)$")
+_PLACEHOLDER = re.compile(r"(?i)[<$%{]|change.?me|example|your")
+_HEAD = 9  # characters that tell a placeholder
+
+
+@dataclass(frozen=True)
+class Summary:
+    """What the score of a literal depends on: how it begins, and how often it has each character, up to REPEATS.
+
+    The summary of a sum follows from those of its parts, and is no larger however long the sum is.
+    """
+    head: str
+    counts: dict[str, int]
+
+
+def _summary(literal: str | Summary) -> Summary:
+    if isinstance(literal, Summary):
+        return literal
+    return Summary(literal[:_HEAD], {c: min(n, REPEATS) for c, n in Counter(literal).items()})
+
+
+def _joined(first: str | Summary, second: str | Summary) -> str | Summary:
+    """Both literals put together."""
+    if isinstance(first, str) and isinstance(second, str) and len(first) + len(second) <= KEPT_CHARS:
+        return first + second
+    a, b = _summary(first), _summary(second)
+    counts = dict(a.counts)
+    for c, n in b.counts.items():
+        counts[c] = min(REPEATS, counts.get(c, 0) + n)
+    return Summary((a.head + b.head)[:_HEAD], counts)
 
 
 def _name_weight(name: str) -> float:
@@ -49,40 +84,41 @@ def _name_weight(name: str) -> float:
     return min(1.0, weight + 0.3 * (sum(p in SENSITIVE for p in parts) > 1))
 
 
-def _randomness(literal: str) -> float:
+def _randomness(literal: str | Summary) -> float:
     """0 for placeholders and plain words, near 1 for long literals of mixed characters."""
-    if len(literal) < 8 or _PLACEHOLDER.match(literal):
+    look = _summary(literal)
+    counts = look.counts
+    if len(look.head) < 8 or _PLACEHOLDER.match(look.head) or any(counts.keys() <= set(c) for c in ("xX", "*", ".")):
         return 0.0
-    counts = Counter(literal[:200]).values()
-    total = sum(counts)
-    entropy = -sum(n / total * math.log2(n / total) for n in counts)
-    kinds = sum(bool(re.search(k, literal)) for k in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return min(1.0, entropy / 4) * (0.0 if kinds == 1 and literal.isalpha() else 0.7 if kinds == 1 else 1.0)
+    total = sum(counts.values())
+    entropy = -sum(n / total * math.log2(n / total) for n in counts.values())
+    characters = "".join(counts)
+    kinds = sum(bool(re.search(k, characters)) for k in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
+    return min(1.0, entropy / 4) * (0.0 if kinds == 1 and characters.isalpha() else 0.7 if kinds == 1 else 1.0)
 
 
-def assigned_literals(text: str) -> Iterator[tuple[str, str, int, int]]:
+def assigned_literals(text: str) -> Iterator[tuple[str, str | Summary, int, int]]:
     """Name, literal and its place for every assignment in source or configuration text.
 
     A name that was assigned a literal before stands for it, and literals and names joined by + are put together, so
-    a secret is found where it ends up as well. The place is always that of the value at the named assignment.
+    a secret is found where it ends up as well. The place is always that of the value at the named assignment. Long
+    literals come as their Summary.
     """
-    constants: dict[str, str] = {}
+    constants: dict[str, str | Summary] = {}
     for match in _PAIR.finditer(text):
-        name, parts, known = match[1], [], True
+        name, literal, known = match[1], "", True
         for item in _ITEM.finditer(match[2]):
             part = item[0]
             if part[0] in "\"'":
-                parts.append(part[1:-1])
+                literal = _joined(literal, part[1:-1])
             elif part in constants:
-                parts.append(constants[part])
+                literal = _joined(literal, constants[part])
             elif len(match[2]) == len(part):
-                parts.append(part)
+                literal = _joined(literal, part)
             elif part != "+":  # an unknown name within a sum
                 known = False
         if known:
-            literal = "".join(parts)
-            if len(literal) < 10_000:  # bounds what sums of sums can grow to
-                constants[name] = literal
+            constants[name] = literal
             yield name, literal, match.start(2), match.end(2)
 
 
