@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recruitlens.llm.shared import ALPHANUMERIC, add_columns, joined_bytes, mix, word_hashes
+from recruitlens.llm.shared import ALPHANUMERIC, SEPARATOR, add_columns, joined_bytes, mix, word_hashes
 
 #: Labelled rows that the classifiers are fitted on at most, and unlabelled rows that they can label for each other.
 LABELLED_ROWS = 10_000
@@ -51,8 +51,10 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         slots.append(mix(head))
     each = np.arange(len(texts))
     size = np.maximum(1, np.diff(starts) - 1)
-    signs = (data > 32) & (data < 128) & (ALPHANUMERIC[data] == 0)
-    kinds = [(data >= 65) & (data <= 90), (data >= 48) & (data <= 57), signs, data == 10]
+    signs = (data > 32) & (data < 128) & (ALPHANUMERIC[data] == SEPARATOR)
+    feeds = data == 10
+    feeds[starts[1:] - 1] = False  # those that stand between the texts
+    kinds = [(data >= 65) & (data <= 90), (data >= 48) & (data <= 57), signs, feeds]
     steps = [np.digitize(np.add.reduceat(k.astype(np.int64), starts[:-1]) / size, _SHARES) for k in kinds]
     order = np.lexsort((words, row))
     again = np.concatenate(([False], (words[order][1:] == words[order][:-1]) & (row[order][1:] == row[order][:-1])))

@@ -19,17 +19,20 @@ SLICE_BYTES = 2_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
+#: What a lookup table of bytes gives for a separator. UTF-8 never uses this byte, while texts may hold a zero byte.
+SEPARATOR = 255
+
 
 def byte_classes(separators: bytes) -> np.ndarray:
-    """Lookup table from a byte to its lower-case form, or to 0 for a separator."""
+    """Lookup table from a byte to its lower-case form, or to SEPARATOR."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
-    table[list(separators)] = 0
+    table[list(separators)] = SEPARATOR
     return table
 
 
 #: Words are runs of anything but ASCII white space.
-SPACED = byte_classes(b" \t\n\x0b\x0c\r\x00")
+SPACED = byte_classes(b" \t\n\x0b\x0c\r")
 #: Words are runs of ASCII letters and digits and of all non-ASCII characters.
 ALPHANUMERIC = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -48,11 +51,11 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one array of bytes with a zero byte after each, and where each text begins. Null counts as empty."""
+    """All texts as one array of bytes with a line feed after each, and where each text begins. Null counts as empty."""
     parts = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
     starts = np.zeros(len(parts) + 1, dtype=np.int64)
     np.cumsum([len(p) + 1 for p in parts], out=starts[1:])
-    return np.frombuffer(b"\x00".join([*parts, b""]), dtype=np.uint8), starts
+    return np.frombuffer(b"\n".join([*parts, b""]), dtype=np.uint8), starts
 
 
 _powers = np.ones(1, dtype=np.uint64)
@@ -75,7 +78,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 def word_hashes(data: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begin, end and 64-bit hash of every word; equal lower-cased words have equal hashes in every process."""
     low = classes[data]
-    inside = low != 0
+    inside = low != SEPARATOR
     edge = np.diff(inside.view(np.int8), prepend=0, append=0)
     begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     if not len(begin):
