@@ -33,6 +33,9 @@ _BITS_PER_MAP = 32_768  # of bitmap_construct_agg
 #: Places of possible phrases that a task gathers before it counts them.
 GATHERED = 1_000_000
 
+#: Parts in which the phrases of one language are ranked before their best are ranked together.
+SHARES = 100
+
 #: Scores are in units of one two-millionth.
 SCALE = 2_000_000
 
@@ -227,8 +230,11 @@ def phrases(docs: DataFrame, text: str = "text", group: str = "lang", at_least:
                                F.array_min(F.array(*cuts)).alias("cut"))
         result = scored if result is None else result.union(scored)
     result = result.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    order = "row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase)"
-    return (result.withColumn("rank", F.expr(order)).where(F.col("rank") <= top).join(totals, "lang")
+    order = "row_number() OVER (PARTITION BY lang{} ORDER BY score DESC, a DESC, phrase)"
+    # First within shares of a language, so that the last step gets few phrases of each.
+    best = result.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    best = best.withColumn("rank", F.expr(order.format(", share"))).where(F.col("rank") <= top)
+    return (best.withColumn("rank", F.expr(order.format(""))).where(F.col("rank") <= top).join(totals, "lang")
             .select(F.col("lang").alias(group), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
