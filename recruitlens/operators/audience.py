@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recruitlens.functions.columns import safe_div
+from recruitlens.operators.ranking import global_rank
+from recruitlens.session import materialize
 
 COHORT_PREFIX = "cohort_"
 # Interest families of the audience file, as column-name prefixes.
@@ -18,6 +20,10 @@ AFFINITY_FAMILIES = ("hobby", "music", "owns", "occupation", "collect", "card",
 RESPONSE_AGE_BANDS = ((0, 18, "0-18"), (18, 30, "19-30"), (30, 45, "31-45"), (45, 60, "46-60"),
                       (60, 100, "60+"))
 FLAG = "Y"
+# Leading bits of a row's hash by which an exact share is cut: at most this many counts per group are ordered.
+PREFIX_BITS = 16
+# Distinct texts of a column that fit an expression; longer lists are joined.
+MOST_LITERALS = 1000
 
 
 def is_flag(c: str) -> Column:
@@ -156,8 +162,9 @@ def class_balance(people: DataFrame, target: str = "responded") -> DataFrame:
                          F.lit(features).cast("int").alias("features"))
 
 
-def encode_features(people: DataFrame, features: Sequence[str], target: str = "responded") -> DataFrame:
-    """Label 1 for 'Y' else 0, and one ordinal code per feature.
+def encode_features(people: DataFrame, features: Sequence[str], target: str = "responded",
+                    also: Sequence[str] = ()) -> DataFrame:
+    """Label 1 for 'Y' else 0, and one ordinal code per feature; columns in ``also`` stay as they are.
 
     Text features get sorted codes (alphabetical, missing as its own value
     'None'); numeric features keep their value with missing as -1. Codes
@@ -167,23 +174,105 @@ def encode_features(people: DataFrame, features: Sequence[str], target: str = "r
     dtypes = dict(people.dtypes)
     text = [c for c in features if dtypes[c] == "string"]
     numeric = [c for c in features if dtypes[c] != "string"]
-    df = people.select(response_label(target).alias("label"),
+    df = people.select(*also, response_label(target).alias("label"),
                        *[F.coalesce(F.col(c), F.lit("None")).alias(c) for c in text],
                        *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in numeric])
     if text:
         indexer = StringIndexer(inputCols=text, outputCols=[f"{c}__code" for c in text],
                                 stringOrderType="alphabetAsc", handleInvalid="keep")
         df = indexer.fit(df).transform(df)
-        df = df.select("label", *[F.col(f"{c}__code").alias(c) for c in text], *numeric)
-    return df.select("label", *[F.col(c).cast("double").alias(c) for c in features])
+        df = df.select(*also, "label", *[F.col(f"{c}__code").alias(c) for c in text], *numeric)
+    return df.select(*also, "label", *[F.col(c).cast("double").alias(c) for c in features])
 
 
-def stratified_split(df: DataFrame, label: str = "label", train: float = 0.7, seed: int = 42):
-    """A seeded split that keeps each class's share: (train, test)."""
-    classes = [r[0] for r in df.select(label).distinct().collect()]
-    train_df = df.sampleBy(label, {c: train for c in classes}, seed)
-    test_df = df.exceptAll(train_df)
-    return train_df, test_df
+def in_exact_share(df: DataFrame, key: str, group: str, share: float, seed: int = 42,
+                   out: str = "chosen") -> DataFrame:
+    """Add ``out``: whether a row is among the chosen ``share`` of its group, rounded to a whole number of rows.
+
+    Rows are chosen by the hash of ``seed`` and their key, smallest first, so
+    the same rows always give the same choice. Instead of ordering a whole
+    group in one task, rows are counted per group and leading bits of the
+    hash. Those counts show the prefix at which the share is reached: rows
+    below it are chosen, rows above are not, and only the rows with that very
+    prefix are ordered.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(F.lit(seed), F.col(key)))
+    hashed = hashed.withColumn("_prefix", F.shiftright("_hash", 64 - PREFIX_BITS))
+    counts = hashed.groupBy(F.col(group).alias("_group"), "_prefix").agg(F.count(F.lit(1)).alias("_n"))
+    rising = Window.partitionBy("_group").orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumns({
+        "_before": F.coalesce(F.sum("_n").over(rising), F.lit(0)),
+        "_wanted": F.round(F.sum("_n").over(Window.partitionBy("_group")) * F.lit(share)).cast("long")})
+    # One row for each group: where its share ends, and how many rows of that prefix still belong to it.
+    last = (counts.where((F.col("_before") < F.col("_wanted")) & (F.col("_before") + F.col("_n") >= F.col("_wanted")))
+            .select("_group", F.col("_prefix").alias("_last"), (F.col("_wanted") - F.col("_before")).alias("_rest")))
+    rows = hashed.join(last, hashed[group].eqNullSafe(last["_group"]), "left")
+    at_end = F.coalesce(F.col("_prefix") == F.col("_last"), F.lit(False))
+    below = F.coalesce(F.col("_prefix") < F.col("_last"), F.lit(False))
+    order = Window.partitionBy(group, "_hash_part").orderBy("_hash", key)
+    ordered = (rows.where(at_end).withColumn("_hash_part", F.col("_prefix"))
+               .withColumn(out, F.row_number().over(order) <= F.col("_rest")))
+    return (rows.where(~at_end).withColumn(out, below).select(*df.columns, out)
+            .unionByName(ordered.select(*df.columns, out)))
+
+
+def display_names(columns: Sequence[str], dictionary: Mapping[str, str]) -> list[str]:
+    """The dictionary's display name of each column, case ignored; without an entry, the name in lower case."""
+    names = {field.lower(): name for field, name in dictionary.items()}
+    return [names.get(c.lower(), c.lower()) for c in columns]
+
+
+def text_codes(df: DataFrame, columns: Sequence[str], missing: str = "None") -> dict[str, Column | DataFrame]:
+    """The position of each text among its column's distinct texts, from 0 and ascending by code point.
+
+    The distinct texts of all columns come from one pass. A column with at
+    most MOST_LITERALS of them gets an expression that looks the position up;
+    any other gets a table (text, code) to join.
+    """
+    if not columns:
+        return {}
+    texts = F.array(*[F.struct(F.lit(i).alias("i"), F.coalesce(F.col(f"`{c}`"), F.lit(missing)).alias("text"))
+                      for i, c in enumerate(columns)])
+    distinct = materialize(df.select(F.inline(texts)).distinct())
+    sizes = {r["i"]: r["n"] for r in distinct.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
+    short = [i for i, n in sizes.items() if n <= MOST_LITERALS]
+    known: dict[int, list[str]] = {}
+    for r in distinct.where(F.col("i").isin(short)).orderBy("i", "text").collect():
+        known.setdefault(r["i"], []).append(r["text"])
+    codes: dict[str, Column | DataFrame] = {}
+    for i, c in enumerate(columns):
+        if i in known or i not in sizes:
+            text = F.coalesce(F.col(f"`{c}`"), F.lit(missing))
+            codes[c] = F.array_position(F.array(*[F.lit(t) for t in known.get(i, [missing])]), text) - 1
+        else:
+            ranked = global_rank(distinct.where(F.col("i") == i).select("text"), [F.col("text").asc()], "code")
+            codes[c] = ranked.withColumn("code", F.col("code") - 1)
+    return codes
+
+
+def training_rows(people: DataFrame, dictionary: Mapping[str, str], key: str = "person_id",
+                  target: str = "responded", test: float = 0.3, seed: int = 42) -> DataFrame:
+    """(key, label, split, features): every other column as a named number, in stored order.
+
+    Numbers stay as they are, missing ones included. Texts are encoded by
+    ``text_codes``. ``split`` puts the share ``test`` of each label aside.
+    """
+    columns = feature_columns(people, (key, target))
+    text = [c for c, kind in people.dtypes if kind == "string" and c in columns]
+    rows = people
+    values = {c: F.col(f"`{c}`").cast("double") for c in columns}
+    for c, code in text_codes(people, text).items():
+        if isinstance(code, DataFrame):
+            name = f"_code_{columns.index(c)}"
+            table = code.select(F.col("text").alias("_text"), F.col("code").alias(name))
+            rows = rows.join(table, F.coalesce(rows[f"`{c}`"], F.lit("None")) == table["_text"], "left").drop("_text")
+            code = F.col(name)
+        values[c] = code.cast("double")
+    features = F.array(*[F.struct(F.lit(name).alias("name"), values[c].alias("value"))
+                         for c, name in zip(columns, display_names(columns, dictionary))])
+    labelled = rows.select(key, response_label(target).alias("label"), features.alias("features"))
+    split = in_exact_share(labelled, key, "label", test, seed, "_test")
+    return split.select(key, "label", F.when(F.col("_test"), "test").otherwise("train").alias("split"), "features")
 
 
 def feature_importance(encoded: DataFrame, features: Sequence[str], trees: int = 100, seed: int = 42,

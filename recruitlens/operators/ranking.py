@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recruitlens.session import materialize
+
+# monotonically_increasing_id holds the partition above this bit and the row's place in it below.
+RANGE_SHIFT = 33
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows under a total ``order``, numbered from 1.
@@ -19,35 +24,26 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def global_rank(df: DataFrame, key: str, order: Sequence[Column], rank_col: str = "rank",
-                descending: bool = True, buckets: int = 64) -> DataFrame:
-    """Number every row from 1 under a total ``order`` whose first term is numeric ``key``.
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number every row from 1 under ``order``, which should leave no ties.
 
     A window without partitions would pull the whole table into one task.
-    Instead the key's approximate quantiles (a few dozen numbers) split the
-    rows into ordered range buckets; each bucket is ranked on its own and
-    shifted by the row count of the buckets before it. Equal keys always
-    share a bucket, so ties are broken by the rest of ``order`` as stated.
+    Instead Spark cuts the whole order into ranges of about equal size, at
+    sampled rows. Every term of the order takes part in a cut, so rows with
+    equal first terms are spread as well. Each range is sorted on its own,
+    and its rows are counted on from the end of the ranges before it. The
+    sorted rows are written once, which fixes their places.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10000).alias("q")).first()["q"]
-    cuts = sorted(set(float(c) for c in (cuts or []) if c is not None))
-    value = F.col(key).cast("double")
-    arr = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
-    if descending:
-        pos = F.aggregate(arr, F.lit(0), lambda acc, c: acc + F.when(value < c, 1).otherwise(0))
-    else:
-        pos = F.aggregate(arr, F.lit(0), lambda acc, c: acc + F.when(value > c, 1).otherwise(0))
-    bucket = F.when(value.isNull(), F.lit(len(cuts) + 1)).otherwise(pos)
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    ranked = tagged.withColumn("_local", local).join(F.broadcast(offsets), "_bucket")
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_bucket", "_local", "_offset")
+    place = F.monotonically_increasing_id()
+    placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", place))
+    placed = placed.withColumn("_range", F.shiftright("_place", RANGE_SHIFT))
+    # One row for each range: their number follows the shuffle partitions, not the rows.
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.col("_place") - F.shiftleft("_range", RANGE_SHIFT) + 1
+    return (placed.join(F.broadcast(offsets), "_range").withColumn(rank_col, F.col("_offset") + within)
+            .drop("_place", "_range", "_offset"))
 
 
 def rank_within(df: DataFrame, group: str, value: str, tie: str, out: str = "rank") -> DataFrame:

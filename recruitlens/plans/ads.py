@@ -44,9 +44,8 @@ def ad_totals(spark: SparkSession, root: str) -> DataFrame:
 def rank_ads(spark: SparkSession, root: str) -> DataFrame:
     """Every ad numbered by impressions (then id) with a short display label."""
     totals = ad.ad_totals(_latest(spark, root), Tables(spark, root).ad_outcomes)
-    ranked = global_rank(totals, "impressions",
-                         [F.col("impressions").desc_nulls_last(), F.col("ad_id").asc()])
-    return ranked.select("rank", "ad_id", ad.short_label().alias("short_label"), "impressions")
+    ranked = global_rank(totals, [F.col("impressions").desc_nulls_last(), F.col("ad_id").asc()])
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "ad_id", ad.short_label().alias("short_label"), "impressions")
 
 
 def ad_leaderboard(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
@@ -60,8 +59,8 @@ def ranked_creatives(spark: SparkSession, root: str) -> DataFrame:
     _, creatives = ad.ad_leaderboard(_latest(spark, root), Tables(spark, root).ad_outcomes)
     order = [F.col("segment_referrals").desc_nulls_last(), F.col("segment_sessions").desc_nulls_last(),
              F.col("referrals").desc_nulls_last(), F.col("sessions").desc_nulls_last(), F.col("ad_id").asc()]
-    ranked = global_rank(creatives, "segment_referrals", order)
-    return ranked.select("rank", "ad_id", "title", "body", "image_url", "call_to_action",
+    ranked = global_rank(creatives, order)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "ad_id", "title", "body", "image_url", "call_to_action",
                          "sessions", "referrals", "segment_sessions", "segment_referrals")
 
 

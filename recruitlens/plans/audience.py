@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,20 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
     return au.class_balance(Tables(spark, root).people)
 
 
+# Display names of profile fields in the training set.
+FIELD_NAMES = {"GENDER": "Gender", "BIRTH_YEAR": "Year of Birth", "HOBBY_GARDENING": "Hobby - Gardening"}
+
+
+def audience_training_set(spark: SparkSession, root: str, dictionary: Mapping[str, str] = FIELD_NAMES,
+                          seed: int = 42) -> DataFrame:
+    """One row per person for model training: label, train or test, and all profile fields as named numbers.
+
+    Of the people with each label, exactly 30% are set aside for tests. The
+    choice depends on the people alone, not on the order of their rows.
+    """
+    return au.training_rows(Tables(spark, root).people, dictionary, seed=seed)
+
+
 def audience_drivers(spark: SparkSession, root: str, trees: int = 100, seed: int = 42) -> DataFrame:
     """Age-band response index, ranked feature importances and class balance as (section, label, value)."""
     people = Tables(spark, root).people
@@ -56,9 +71,9 @@ def audience_drivers(spark: SparkSession, root: str, trees: int = 100, seed: int
         F.struct(F.lit("class").alias("section"), F.lit("rows").alias("label"), F.col("rows").cast("double").alias("value")),
         F.struct(F.lit("class").alias("section"), F.lit("features").alias("label"), F.col("features").cast("double").alias("value")),
     )).alias("r")).select("r.*")
-    encoded = materialize(au.encode_features(people, features))
-    train, _ = au.stratified_split(encoded, "label", 0.7, seed)
-    importances = au.feature_importance(train, features, trees, seed)
+    encoded = materialize(au.in_exact_share(au.encode_features(people, features, also=("person_id",)),
+                                            "person_id", "label", 0.7, seed, "_train"))
+    importances = au.feature_importance(encoded.where("_train"), features, trees, seed)
     imp = spark.createDataFrame([("importance", f, v) for f, v in importances],
                                 "section string, label string, value double")
     return index.unionByName(classes).unionByName(count_rows).unionByName(imp)

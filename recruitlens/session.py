@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -36,29 +37,24 @@ def build_session(app: str = "recruitlens", master: str | None = None,
     return builder.getOrCreate()
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root and root.startswith("file:"):
-        root = root[len("file:"):]
-    return root or None
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
-    Reads ``spark.checkpoint.dir`` from the session. Without it, state goes
-    below the session's warehouse folder, which is shared storage on a
-    cluster as well. Jobs that keep commit logs or snapshots write below
-    this root, so a lost executor never loses state that lived on one
-    machine only.
+    Reads ``spark.checkpoint.dir`` from the session. Jobs that keep state or
+    reuse an upstream result write below this root, so a lost executor never
+    loses what lived on one machine only. Without the setting a session on
+    one machine gets a new temporary folder; on a cluster that would be a
+    folder the other machines cannot see, so it is an error there.
     """
-    root = _checkpoint_dir(spark)
-    if root:
-        return root
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:"):]
-    return sub_path(warehouse, "_recruitlens_state")
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        root = tempfile.mkdtemp(prefix="recruitlens-state-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root[len("file:"):] if root.startswith("file:") else root
 
 
 def sub_path(root: str, *parts: str) -> str:
@@ -76,6 +72,5 @@ def materialize(df):
     whole upstream job, and a lost executor does not send the work back to
     the raw tables.
     """
-    if _checkpoint_dir(df.sparkSession) is None:
-        return df
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -90,6 +90,18 @@ SCENARIOS = _schema(
         T.StructField("country", S, True), T.StructField("sites", I, True)]))),
 )
 
+GAZETTEER = _schema(("address", S), ("latitude", D), ("longitude", D))
+
+MEDIA_PLANS = _schema(
+    ("line_id", L), ("plan_id", L), ("protocol", S), ("channel", S), ("month", S), ("spend", MONEY),
+)
+
+IRT_SUBJECTS = _schema(
+    ("row_id", L), ("protocol", S), ("subject_code", S), ("subject_status", S), ("randomized_date", DT),
+)
+
+LABEL_RESPONSES = _schema(("response_id", L), ("text", S))
+
 # The audience file is wide and its flag families are discovered from the
 # column names, so it is read with the schema the file carries.
 SCHEMAS: dict[str, T.StructType | None] = {
@@ -104,6 +116,10 @@ SCHEMAS: dict[str, T.StructType | None] = {
     "ad_outcomes": AD_OUTCOMES,
     "web_events": WEB_EVENTS,
     "scenarios": SCENARIOS,
+    "gazetteer": GAZETTEER,
+    "media_plans": MEDIA_PLANS,
+    "irt_subjects": IRT_SUBJECTS,
+    "label_responses": LABEL_RESPONSES,
     "people": None,
 }
 

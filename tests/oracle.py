@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ("enrolments", "status_log", "trial_records", "sites", "campaigns", "projects", "costs",
-          "ad_payloads", "ad_outcomes", "web_events", "people", "scenarios")
+          "ad_payloads", "ad_outcomes", "web_events", "people", "scenarios", "gazetteer", "media_plans", "irt_subjects",
+          "label_responses")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -54,8 +54,8 @@ def test_dedupe_creatives_sums_and_first_present(spark):
 def test_global_rank_matches_brute_force(spark):
     rows = [(str(i), float((i * 37) % 11)) for i in range(300)] + [("x", None)]
     df = spark.createDataFrame(rows, "ad_id string, impressions double")
-    got = {r.ad_id: r.rank for r in global_rank(df, "impressions", [F.col("impressions").desc_nulls_last(),
-                                                                   F.col("ad_id").asc()], buckets=8).collect()}
+    got = {r.ad_id: r.rank for r in global_rank(df, [F.col("impressions").desc_nulls_last(),
+                                                    F.col("ad_id").asc()]).collect()}
     pdf = pd.DataFrame(rows, columns=["ad_id", "impressions"])
     pdf["_null"] = pdf.impressions.isna()
     pdf = pdf.sort_values(["_null", "impressions", "ad_id"], ascending=[True, False, True]).reset_index(drop=True)
@@ -63,6 +63,22 @@ def test_global_rank_matches_brute_force(spark):
     assert got == want
 
 
+def test_global_rank_spreads_equal_values(spark):
+    rows = spark.range(20_000).select(F.concat(F.lit("ad"), F.lpad(F.col("id").cast("string"), 6, "0")).alias("ad_id"),
+                                      F.when(F.col("id") < 19_000, 0).otherwise(F.col("id")).alias("impressions"))
+    order = [F.col("impressions").desc(), F.col("ad_id").asc()]
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"  # Spark would merge ranges as small as these
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        ranked = global_rank(rows.repartition(5), order)
+    finally:
+        spark.conf.set(merge, before)
+    assert ranked.where(F.col("impressions") == 0).select(F.spark_partition_id()).distinct().count() > 4
+    want = [r.ad_id for r in rows.orderBy(*order).collect()]
+    assert [(r.rank, r.ad_id) for r in ranked.orderBy("rank").collect()] == list(enumerate(want, 1))
+
+
 def test_source_medium_rules_in_order(spark):
     df = spark.createDataFrame(
         [(" FB ", "Paid Social"), ("google", "cpc"), ("Google", "email"), (None, "cpc"), ("(direct)", None),
