@@ -46,6 +46,21 @@ def ad_totals(ads: DataFrame, outcomes: DataFrame) -> DataFrame:
             .select("ad_id", "title", "body", "impressions", "clicks", "spend"))
 
 
+def attribute_outcomes(outcomes: DataFrame, ads: DataFrame) -> DataFrame:
+    """Outcomes per content and milestone beside the ad with that id; those without a known ad stay.
+
+    Outcomes are summed before the join, so each counts exactly once, and
+    the outcomes without a content, however many, reach it as one row for
+    each milestone. ``ads`` holds one row per ad id.
+    """
+    sums = outcomes.groupBy("content", "milestone").agg(
+        F.count(F.lit(1)).alias("outcomes"), F.sum("value").alias("value"), F.sum("segment_value").alias("segment_value"))
+    known = ads.select(F.col("ad_id").alias("_ad_id"), "title", "body", "image_url")
+    return (sums.join(known, F.col("content") == F.col("_ad_id"), "left")
+            .withColumn("ad_known", F.col("_ad_id").isNotNull())
+            .select("content", "milestone", "outcomes", "value", "segment_value", "ad_known", "title", "body", "image_url"))
+
+
 def first_present(value: str, order_key: str = "ad_id") -> F.Column:
     """The value of the row with the lowest ``order_key`` among rows where ``value`` is not NULL."""
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order_key)))

@@ -66,7 +66,7 @@ def scenario_cpr(scenarios: DataFrame, totals: DataFrame) -> DataFrame:
     total_sites = F.aggregate(F.col("sites"), F.lit(0).cast("long"),
                               lambda acc, s: acc + F.coalesce(s["sites"], F.lit(0)).cast("long"))
     s = scenarios.withColumns({
-        "volume": F.col("patient_goal") * F.col("contribution_pct") / F.lit(100.0),
+        "volume": F.col("patient_goal") * (F.col("contribution_pct") / F.lit(100.0)),
         "total_sites": F.coalesce(total_sites, F.lit(0).cast("long")),
         "complexity_adj": F.coalesce(F.try_element_at(comp, F.col("complexity")), F.lit(0.0)),
     })
@@ -118,8 +118,9 @@ def funnel_budget(scen: DataFrame) -> DataFrame:
     """Work back from the patient volume to stage counts, cost per patient and budget.
 
     Each figure is truncated, cost per patient before the budget; figures
-    are NULL when a rate that they divide by is 0. The volume has whole
-    hundredths, so the budget is worked out exactly.
+    are NULL when a rate that they divide by is 0. All steps are in doubles
+    and in the order written, so a budget can fall one below the exact one:
+    224 x (70/100) x 5595 gives 877295.
     """
     f = F.col("fov_pct") / F.lit(100.0)
     c = F.col("consent_pct") / F.lit(100.0)
@@ -133,7 +134,17 @@ def funnel_budget(scen: DataFrame) -> DataFrame:
         "consents": F.when(p != 0, (vol / p).cast("long")),
         "rands": vol.cast("long"),
         "cost_per_patient": cpp,
-    }).withColumn("budget", F.floor(F.round(vol * 100).cast("decimal(20,0)") * F.col("cost_per_patient") / 100).cast("long"))
+    }).withColumn("budget", (vol * F.col("cost_per_patient")).cast("long"))
+
+
+def rate_grid(scen: DataFrame, fov: Sequence[float], consent: Sequence[float], screen_fail: Sequence[float]) -> DataFrame:
+    """Each scenario under every combination of the rates, which replace its own; a repeated rate counts once."""
+    def each(rates: Sequence[float]) -> F.Column:
+        return F.explode(F.array(*[F.lit(float(r)) for r in dict.fromkeys(map(float, rates))]))
+
+    own = scen.drop("fov_pct", "consent_pct", "screen_fail_pct")
+    return (own.withColumn("fov_pct", each(fov)).withColumn("consent_pct", each(consent))
+            .withColumn("screen_fail_pct", each(screen_fail)))
 
 
 def country_summary(mix: DataFrame, scen: DataFrame) -> DataFrame:
@@ -149,6 +160,47 @@ def country_summary(mix: DataFrame, scen: DataFrame) -> DataFrame:
 
 # --- media plans ---------------------------------------------------------
 
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+SPEND_SUM = "decimal(28,2)"
+
+
+def plan_lines(plans: DataFrame) -> DataFrame:
+    """Plan lines with the first day of their month, and why a line cannot be used.
+
+    Months read 'Aug 24', in any case and with outer white space. ``reason``
+    is NULL for a usable line.
+    """
+    text = F.lower(strip_ws("month"))
+    number = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(text, 1, 3))
+    year = F.lit(2000) + F.substring(text, 5, 2).try_cast("int")
+    readable = text.rlike("^[a-z]{3} [0-9]{2}$") & (number > 0)
+    first_day = F.when(readable, F.make_date(year, number.cast("int"), F.lit(1)))
+    rows = plans.withColumn("month_start", first_day)
+    reason = F.when(F.col("month_start").isNull(), "unreadable month").when(F.col("spend").isNull(), "no spend")
+    return rows.withColumn("reason", reason)
+
+
+def plan_pacing(lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """Planned against actual spend per protocol, channel and month, with running totals.
+
+    ``lines`` come from ``plan_lines``. Months that only one side has show 0
+    on the other. The running totals go over one row a month.
+    """
+    keys = ["protocol", "channel", "month"]
+    planned = (lines.where(F.col("reason").isNull())
+               .groupBy(strip_ws("protocol").alias("protocol"), "channel", F.col("month_start").alias("month"))
+               .agg(F.sum("spend").cast(SPEND_SUM).alias("planned")))
+    actual = (costs.where(F.col("value").isNotNull())
+              .groupBy(strip_ws("protocol").alias("protocol"), "channel",
+                       F.trunc("spend_date", "month").alias("month"))
+              .agg(F.sum("value").cast(SPEND_SUM).alias("actual")))
+    rows = planned.join(actual, keys, "full").na.fill(0, ["planned", "actual"])
+    to_date = Window.partitionBy("protocol", "channel").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(*keys, "planned", "actual", (F.col("actual") - F.col("planned")).cast(SPEND_SUM).alias("difference"),
+                       safe_div("actual", "planned").alias("pace"),
+                       *[F.sum(c).over(to_date).cast(SPEND_SUM).alias(f"{c}_to_date") for c in ("planned", "actual")])
+
+
 def monthly_plans(costs: DataFrame) -> DataFrame:
     """Monthly spend per plan (trimmed protocol, channel); negative months count 0."""
     return (costs.where(F.col("value").isNotNull())

@@ -221,6 +221,31 @@ def normalized_gender(c: str | Column) -> Column:
     return F.when(g != "", g)
 
 
+def kept_referrals(enrolments: DataFrame, sites: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """The referrals that reports count, one row each, with their trimmed protocol and their site.
+
+    Only the current version of a referral counts, only at a known site, and
+    no test sites or test traffic. ``history`` (enrolment_id, has_history) is
+    joined right after version selection, which already shuffled by that key.
+    """
+    rows = current_enrolments(enrolments).withColumn("protocol", strip_ws("study_id"))
+    if history is not None:
+        rows = (rows.join(history, "enrolment_id", "left")
+                .withColumn("has_history", F.coalesce(F.col("has_history"), F.lit(False))))
+    site_cols = sites.select("site_id", F.col("site_number"), F.col("name").alias("site_name"),
+                             "country_code", F.col("country").alias("site_country"),
+                             F.col("city").alias("site_city"), F.col("state").alias("site_state"),
+                             F.col("zip").alias("site_zip"))
+    return exclude_test_referrals(rows.join(site_cols, "site_id", "inner"))
+
+
+def join_trial(rows: DataFrame, trial: DataFrame) -> DataFrame:
+    """Left-join trial figures keyed by (_t_protocol, _t_pid) to referrals by protocol and hyphen-free screening id."""
+    rows = rows.withColumn("_e_pid", spread_null_key(hyphen_free("screening_id"), F.col("enrolment_id")))
+    return (rows.join(trial, (rows["protocol"] == trial["_t_protocol"]) & (rows["_e_pid"] == trial["_t_pid"]), "left")
+            .drop("_t_protocol", "_t_pid", "_e_pid"))
+
+
 def referral_rows(enrolments: DataFrame, status_log: DataFrame, trial_records: DataFrame,
                   sites: DataFrame, campaigns: DataFrame, trial: DataFrame | None = None) -> DataFrame:
     """Current referrals with their site, channel, history and stage flags, test rows excluded.
@@ -234,25 +259,11 @@ def referral_rows(enrolments: DataFrame, status_log: DataFrame, trial_records: D
     example ``trial_attributes``), so a report needing more trial fields joins
     the trial records once.
     """
-    cur = current_enrolments(enrolments).withColumn("protocol", strip_ws("study_id"))
-    hist = history_keys(status_log).withColumn("has_history", F.lit(True))
-    site_cols = sites.select("site_id", F.col("site_number"), F.col("name").alias("site_name"),
-                             "country_code", F.col("country").alias("site_country"),
-                             F.col("city").alias("site_city"), F.col("state").alias("site_state"),
-                             F.col("zip").alias("site_zip"))
+    history = history_keys(status_log).withColumn("has_history", F.lit(True))
     camp = campaigns.select("attribution_id", norm_channel("channel").alias("channel"),
                             F.col("vendor_name").alias("campaign_vendor"))
-    rows = (cur.join(hist, "enrolment_id", "left")
-            .withColumn("has_history", F.coalesce(F.col("has_history"), F.lit(False)))
-            .join(site_cols, "site_id", "inner"))
-    rows = exclude_test_referrals(rows)
-    rows = rows.join(camp, "attribution_id", "left")
-    if trial is None:
-        trial = randomized_trial_keys(trial_records)
-    rows = rows.withColumn(
-        "_e_pid", spread_null_key(hyphen_free("screening_id"), F.col("enrolment_id")))
-    rows = (rows.join(trial, (rows["protocol"] == trial["_t_protocol"]) & (rows["_e_pid"] == trial["_t_pid"]), "left")
-            .drop("_t_protocol", "_t_pid", "_e_pid"))
+    rows = kept_referrals(enrolments, sites, history).join(camp, "attribution_id", "left")
+    rows = join_trial(rows, randomized_trial_keys(trial_records) if trial is None else trial)
     rows = rows.withColumn("ref_date", F.to_date("ref_ts"))
     return stage_flags(rows)
 

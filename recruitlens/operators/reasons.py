@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recruitlens.functions.columns import strip_ws
+from recruitlens.operators.dedupe import keep_first
 from recruitlens.session import materialize
 
 # CRM statuses of referrals that failed to qualify.
@@ -201,27 +202,39 @@ def key_phrases(docs: DataFrame, doc_id: str, text: str, k: int = 20) -> DataFra
 
 # --- model-made labels ---------------------------------------------------
 
-def load_label_responses(responses: DataFrame, text: str = "text", sep: str = "|") -> DataFrame:
-    """Turn stored model replies into (reason, category, row_id) rows.
+LABEL_FIELDS = ("reason", "category", "id")
 
-    Each reply holds a header line, then one ``reason|category|row_id`` line
-    per labelled note. Lines that do not split into three fields, or whose
-    id is not a whole number, are kept with ``malformed`` set.
+
+def reply_lines(responses: DataFrame, text: str = "text") -> DataFrame:
+    """Every line of stored labelling replies, sorted into labels, skipped and malformed lines.
+
+    A label line has three fields between '|': a reason, a category that is
+    not empty, and an id of digits that fits a bigint. Fields are read without
+    outer white space. Blank lines and header lines (the names of the three
+    fields) are skipped wherever they stand. Columns: response_id, line (from
+    1), raw, kind ('label', 'skipped', 'malformed'), and the label's reason
+    (NULL if empty), category and row_id.
     """
-    lines = responses.select("response_id", F.posexplode(F.split(F.col(text), r"\r?\n")).alias("line_no", "line"))
-    body = lines.where((F.col("line_no") > 0) & (F.length(strip_ws("line")) > 0))
-    parts = F.split(F.col("line"), F.lit("\\" + sep) if sep in "|.^$*+?()[]{}\\" else F.lit(sep))
-    return body.select(
-        "response_id", "line_no",
-        strip_ws(F.get(parts, 0)).alias("reason"),
-        strip_ws(F.get(parts, 1)).alias("category"),
-        strip_ws(F.get(parts, 2)).try_cast("bigint").alias("row_id"),
-        ((F.size(parts) != 3) | strip_ws(F.get(parts, 2)).try_cast("bigint").isNull()).alias("malformed"))
+    lines = responses.select("response_id", F.posexplode(F.split(F.col(text), "\n")).alias("line", "raw"))
+    lines = lines.select("response_id", (F.col("line") + 1).alias("line"), F.regexp_replace("raw", "\r$", "").alias("raw"))
+    fields = F.transform(F.split("raw", "[|]"), strip_ws)
+    rows = lines.withColumn("_fields", fields)
+    reason, category, number = (F.get("_fields", F.lit(i)) for i in range(3))
+    row_id = F.when(number.rlike("^[0-9]+$"), number.try_cast("bigint"))
+    header = F.transform(F.col("_fields"), F.lower) == F.array(*[F.lit(f) for f in LABEL_FIELDS])
+    label = (F.size("_fields") == 3) & (category != "") & row_id.isNotNull()
+    kind = F.when((strip_ws("raw") == "") | header, "skipped").when(label, "label").otherwise("malformed")
+    rows = rows.withColumn("kind", kind)
+    own = F.col("kind") == "label"
+    return rows.select("response_id", "line", "raw", "kind", F.when(own & (reason != ""), reason).alias("reason"),
+                       F.when(own, category).alias("category"), F.when(own, row_id).alias("row_id"))
+
+
+def first_labels(lines: DataFrame) -> DataFrame:
+    """One label per row id: that of the lowest response, then of the lowest line."""
+    return keep_first(lines.where("kind = 'label'"), ["row_id"], [F.col("response_id").asc(), F.col("line").asc()])
 
 
 def attach_labels(df: DataFrame, labels: DataFrame, id_col: str) -> DataFrame:
-    """Left-join the first well-formed label per row id (lowest response, then line)."""
-    from recruitlens.operators.dedupe import keep_first
-    good = labels.where(~F.col("malformed"))
-    first = keep_first(good, ["row_id"], [F.col("response_id").asc(), F.col("line_no").asc()])
-    return df.join(first.select(F.col("row_id").alias(id_col), "category"), id_col, "left")
+    """Left-join the category of each row's label."""
+    return df.join(labels.select(F.col("row_id").alias(id_col), "category"), id_col, "left")

@@ -118,19 +118,21 @@ def geocode_rows(sites: DataFrame, cols: Sequence[str] = ("site_id", "latitude",
 
 
 def geocode_sites(sites: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Coordinates from a stored gazetteer: the full address, else 'city, country', else NULL.
+    """Coordinates from a stored address list: by the full address, else by 'city, country', else NULL.
 
-    The two coordinates always come from the same lookup. The gazetteer
-    holds (address, latitude, longitude) with one row per address.
+    Only entries with both coordinates take part, so an address that was
+    looked up in vain leaves its site to the city's entry, and the two
+    coordinates always come from one entry. ``matched`` says which text gave
+    them. The list holds one row per address.
     """
-    g = gazetteer.select("address", "latitude", "longitude")
-    full = g.select(F.col("address").alias("_full"), F.struct("latitude", "longitude").alias("_by_full"))
-    city = g.select(F.col("address").alias("_city"), F.struct("latitude", "longitude").alias("_by_city"))
-    keyed = sites.drop("latitude", "longitude").withColumns({
-        "_full_key": full_address(),
-        "_city_key": F.concat(F.col("city"), F.lit(", "), country_gb("country_code"))})
-    joined = (keyed.join(full, keyed["_full_key"] == full["_full"], "left")
-              .join(city, keyed["_city_key"] == city["_city"], "left"))
-    point = F.coalesce(F.col("_by_full"), F.col("_by_city"))
-    return (joined.withColumns({"latitude": point["latitude"], "longitude": point["longitude"]})
+    points = gazetteer.where(located(gazetteer)).select("address", F.struct("latitude", "longitude").alias("_point"))
+    by_address, by_city = (points.select(F.col("address").alias(f"_{k}"), F.col("_point").alias(f"_by_{k}"))
+                           for k in ("full", "city"))
+    city = F.concat(F.col("city"), F.lit(", "), country_gb("country_code"))
+    keyed = sites.drop("latitude", "longitude").withColumns({"_full_key": full_address(), "_city_key": city})
+    found = (keyed.join(by_address, F.col("_full_key") == F.col("_full"), "left")
+             .join(by_city, F.col("_city_key") == F.col("_city"), "left"))
+    point = F.coalesce("_by_full", "_by_city")
+    matched = F.when(F.col("_by_full").isNotNull(), "address").when(F.col("_by_city").isNotNull(), "city")
+    return (found.withColumns({"latitude": point["latitude"], "longitude": point["longitude"], "matched": matched})
             .drop("_full_key", "_city_key", "_full", "_city", "_by_full", "_by_city"))

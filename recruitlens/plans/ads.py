@@ -67,3 +67,13 @@ def ranked_creatives(spark: SparkSession, root: str) -> DataFrame:
 def export_ranked_creatives(spark: SparkSession, root: str, path: str) -> None:
     """Write the full ranked creative table as CSV with a header."""
     write_csv(ranked_creatives(spark, root), path)
+
+
+def ad_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Every ad outcome, spend included, attributed to its creative or shown as one whose ad is unknown."""
+    return ad.attribute_outcomes(Tables(spark, root).ad_outcomes, _latest(spark, root))
+
+
+def export_ad_attribution(spark: SparkSession, root: str, path: str) -> None:
+    """Write the attributed outcomes as CSV with a header."""
+    write_csv(ad_attribution(spark, root), path)

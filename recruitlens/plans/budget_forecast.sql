@@ -3,7 +3,7 @@
 -- blended over its countries, then worked back from the patient volume (goal times the contribution
 -- fraction, in double precision) to funnel counts and budget.
 WITH s AS (
-  SELECT *, patient_goal * contribution_pct / 100.0 AS volume,
+  SELECT *, patient_goal * (contribution_pct / 100.0::DOUBLE) AS volume,
          coalesce(list_sum(list_transform(sites, lambda x: coalesce(x.sites, 0))), 0) AS total_sites,
          CASE complexity WHEN 'Lowest' THEN -0.3 WHEN 'Low' THEN -0.2 WHEN 'Mid' THEN 0.0
                          WHEN 'High' THEN 0.25 WHEN 'Highest' THEN 1.0 ELSE 0.0 END AS adj
@@ -56,5 +56,5 @@ SELECT scenario_id, base_cpr, final_cpr,
        CASE WHEN pp <> 0 AND c <> 0 THEN CAST(trunc(volume / c / pp) AS BIGINT) END AS fovs,
        CASE WHEN pp <> 0 THEN CAST(trunc(volume / pp) AS BIGINT) END AS consents,
        CAST(trunc(volume) AS BIGINT) AS rands, cost_per_patient,
-       CAST(patient_goal AS BIGINT) * contribution_pct * cost_per_patient // 100 AS budget
+       CAST(trunc(volume * cost_per_patient) AS BIGINT) AS budget
 FROM counts

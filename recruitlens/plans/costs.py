@@ -46,6 +46,16 @@ def budget_forecast(spark: SparkSession, root: str, baseline: str = "US") -> Dat
         "cost_per_patient", "budget")
 
 
+def scenario_sensitivity(spark: SparkSession, root: str, fov: Sequence[float] = (0.5, 4, 20),
+                         consent: Sequence[float] = (40, 85, 99), screen_fail: Sequence[float] = (1, 50, 100),
+                         baseline: str = "US") -> DataFrame:
+    """Funnel volumes, cost per patient and budget of each scenario over a grid of visit, consent and screen-fail rates."""
+    scen, _ = _scenario_frames(spark, root, baseline)
+    return fc.funnel_budget(fc.rate_grid(scen, fov, consent, screen_fail)).select(
+        "scenario_id", "fov_pct", "consent_pct", "screen_fail_pct", "referrals", "fovs", "consents", "rands",
+        "cost_per_patient", "budget")
+
+
 def scenario_country_mix(spark: SparkSession, root: str, baseline: str = "US") -> DataFrame:
     """Per scenario and country: modifier, sites, patients and country CPR, plus a Summary row."""
     scen, mix = _scenario_frames(spark, root, baseline)
@@ -61,6 +71,18 @@ def media_plan_forecast(spark: SparkSession, root: str,
     return fc.lagged_whole_conversions(days, ["protocol", "channel"], types, extend)
 
 
+def media_plan_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Planned against booked media spend per protocol, channel and month, to see where spending runs ahead or behind."""
+    t = Tables(spark, root)
+    return fc.plan_pacing(fc.plan_lines(t.media_plans), t.costs)
+
+
+def quarantine_plan_lines(spark: SparkSession, root: str, path: str) -> None:
+    """Write the plan lines that pacing leaves out, each with the reason."""
+    lines = fc.plan_lines(Tables(spark, root).media_plans)
+    lines.where(F.col("reason").isNotNull()).drop("month_start").write.mode("overwrite").parquet(path)
+
+
 def ingest_costs(spark: SparkSession, root: str) -> DataFrame:
     """Clean daily cost table per protocol, channel, country and day."""
     t = Tables(spark, root)

@@ -42,7 +42,7 @@ tot AS (
   SELECT *, referral_revenue + consent_revenue + rand_revenue + fixed_fee_revenue + media_revenue AS total_revenue
   FROM media
 )
-SELECT protocol, costs, referrals, consents, rands, cpr, referral_revenue, consent_revenue, rand_revenue,
+SELECT protocol, coalesce(costs, 0) AS costs, referrals, consents, rands, cpr, referral_revenue, consent_revenue, rand_revenue,
        fixed_fee_revenue, media_revenue, total_revenue, total_revenue - coalesce(costs, 0) AS net_profit,
        (total_revenue - coalesce(costs, 0)) / nullif(total_revenue, 0) AS margin
 FROM tot

@@ -52,11 +52,22 @@ def note_key_phrases(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return rs.key_phrases(docs, "enrolment_id", "status_note", k)
 
 
-def model_label_counts(notes: DataFrame, responses: DataFrame, id_col: str = "enrolment_id") -> DataFrame:
-    """Attach stored model-made categories to notes by row id and count notes per category.
-
-    Notes without a usable label count under a NULL category.
-    """
-    labels = rs.load_label_responses(responses)
-    labelled = rs.attach_labels(notes, labels, id_col)
-    return labelled.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+def ingest_label_responses(spark: SparkSession, root: str) -> DataFrame:
+    """One disqualification category per enrolment from the stored labelling replies, with its place in them."""
+    labels = rs.first_labels(rs.reply_lines(Tables(spark, root).label_responses))
+    return labels.select(F.col("row_id").alias("enrolment_id"), "reason", "category", "response_id", "line")
+
+
+def land_label_responses(spark: SparkSession, root: str, labels_path: str, quarantine_path: str) -> None:
+    """Write the labels as a table, and every malformed line with its reply and line number to quarantine."""
+    ingest_label_responses(spark, root).write.mode("overwrite").parquet(labels_path)
+    lines = rs.reply_lines(Tables(spark, root).label_responses)
+    (lines.where("kind = 'malformed'").select("response_id", "line", "raw")
+     .write.mode("overwrite").parquet(quarantine_path))
+
+
+def dnq_model_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Disqualified referrals per model-made category; those without a usable label count under NULL."""
+    notes = classified_rows(Tables(spark, root).enrolments).select("enrolment_id")
+    labels = rs.first_labels(rs.reply_lines(Tables(spark, root).label_responses))
+    return rs.attach_labels(notes, labels, "enrolment_id").groupBy("category").agg(F.count(F.lit(1)).alias("n"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recruitlens.operators import sites as st
 from recruitlens.operators.aggregates import distinct_counts
 from recruitlens.operators.dedupe import current_enrolments
-from recruitlens.sinks import write_json_records
+from recruitlens.sinks import write_csv, write_json_records
 from recruitlens.sources.tables import Tables
 
 SITE_COLUMNS = ("site_id", "site_number", "name", "latitude", "longitude", "colour", "referrals", "label")
@@ -52,3 +52,14 @@ def merge_geocodes(spark: SparkSession, root: str) -> DataFrame:
     existing = st.geocode_rows(t.sites)
     filled = st.fill_coordinates(t.sites)
     return st.merge_geocodes(existing, st.geocode_rows(filled))
+
+
+def geocode_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Every site located from the stored address list, by its full address or else by its city."""
+    t = Tables(spark, root)
+    return st.geocode_sites(t.sites, t.gazetteer).select("site_id", "latitude", "longitude", "matched")
+
+
+def export_site_geocodes(spark: SparkSession, root: str, path: str) -> None:
+    """Write the located sites as CSV with a header."""
+    write_csv(geocode_sites(spark, root), path)

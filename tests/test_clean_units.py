@@ -47,11 +47,14 @@ def test_union_study_counts_conflicts(spark):
     assert {tuple(r) for r in cl.union_study_counts(a, b, on_conflict="max").collect()} == {("P", 4), ("Q", 1)}
 
 
-def test_geocode_sites_falls_back_to_city(spark):
-    sites = spark.createDataFrame([(1, "1 Main St", "Leeds", "LS1", "UK"), (2, None, "Leeds", "LS2", "GB"),
-                                   (3, "x", "Nowhere", "1", "FR")],
-                                  "site_id long, address string, city string, zip string, country_code string")
-    gaz = spark.createDataFrame([("1 Main St, Leeds, LS1, GB", 1.0, 2.0), ("Leeds, GB", 3.0, 4.0)],
+def test_geocode_sites_uses_complete_entries_only(spark):
+    sites = spark.createDataFrame(
+        [(1, "1 Main St", "Leeds", "LS1", "UK"), (2, None, "Leeds", "LS2", "GB"), (3, "x", "Nowhere", "1", "FR"),
+         (4, "2 Main St", "Leeds", "LS1", "GB"), (5, "3 Main St", "Leeds", "LS1", "GB"), (6, "x", None, "1", "FR")],
+        "site_id long, address string, city string, zip string, country_code string")
+    gaz = spark.createDataFrame([("1 Main St, Leeds, LS1, GB", 1.0, 2.0), ("Leeds, GB", 3.0, 4.0), ("Nowhere, FR", 1.0, None),
+                                 ("2 Main St, Leeds, LS1, GB", None, None), ("3 Main St, Leeds, LS1, GB", 9.0, None)],
                                 "address string, latitude double, longitude double")
-    got = {r.site_id: (r.latitude, r.longitude) for r in st.geocode_sites(sites, gaz).collect()}
-    assert got == {1: (1.0, 2.0), 2: (3.0, 4.0), 3: (None, None)}
+    got = {r.site_id: (r.latitude, r.longitude, r.matched) for r in st.geocode_sites(sites, gaz).collect()}
+    city = (3.0, 4.0, "city")
+    assert got == {1: (1.0, 2.0, "address"), 2: city, 3: (None,) * 3, 4: city, 5: city, 6: (None,) * 3}

@@ -23,12 +23,12 @@ def test_rows_that_land_after_their_day_was_committed_are_merged(spark, tiny):
     assert after.count() == before + 1 and after.where("enrolment_id = -1").count() == 1
 
 
-def test_budget_is_exact_and_fovs_need_no_fov_rate(spark):
-    rows = [(1, 156.8, 5595.0, 100.0, 100.0, 0.0), (2, 10.0, 100.0, 0.0, 50.0, 0.0)]
+def test_budget_is_truncated_in_doubles_and_fovs_need_no_fov_rate(spark):
+    rows = [(1, 224 * (70 / 100), 5595.0, 100.0, 100.0, 0.0), (2, 10.0, 100.0, 0.0, 50.0, 0.0)]
     scenarios = spark.createDataFrame(rows, "scenario_id long, volume double, final_cpr double, fov_pct double, "
                                             "consent_pct double, screen_fail_pct double")
     found = {r.scenario_id: r for r in forecast.funnel_budget(scenarios).collect()}
-    assert found[1].budget == 877_296
+    assert found[1].budget == 877_295
     assert found[2].fovs == 20 and found[2].referrals is None and found[2].budget is None
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from recruitlens.operators import audience as au
 from recruitlens.operators import reasons as rs
+from recruitlens.plans import reasons
 from recruitlens.operators import sites as st
 
 
@@ -52,16 +53,31 @@ def test_key_phrases_match_brute_force(spark):
     assert got == want
 
 
-def test_label_responses_keep_first_and_flag_malformed(spark):
+def test_reply_lines_are_labels_skipped_or_malformed(spark):
     # Made-up model replies for the test.
-    replies = spark.createDataFrame(
-        [(1, "reason|category|id\nfar away|Travel|10\nbad line\nno show|No Show|11"),
-         (2, "reason|category|id\nagain|Other|10\n")], "response_id long, text string")
-    labels = rs.load_label_responses(replies)
-    assert labels.where("malformed").count() == 1
+    text = ("Here are the categories:\r\n REASON | Category |ID \r\n\r\nfar away| Travel |0010\r\n|No Show|11\n"
+            "a|b|c|12\nx||13\nx|y|-4\nx|y|+4\nx|y|99999999999999999999\nx|y|\n  \t\nlast|Cut|9")
+    replies = spark.createDataFrame([(2, text), (1, "late|Other|11\nagain|Other|11"), (3, "")], "response_id long, text string")
+    lines = rs.reply_lines(replies)
+    kinds = {(r.response_id, r.line): r.kind for r in lines.collect()}
+    assert [kinds[2, i] for i in range(1, 14)] == ["malformed", "skipped", "skipped", "label", "label", "malformed", "malformed",
+                                                   "malformed", "malformed", "malformed", "malformed", "skipped", "label"]
+    assert kinds[3, 1] == "skipped"
+    got = {r.row_id: (r.reason, r.category, r.response_id, r.line) for r in rs.first_labels(lines).collect()}
+    assert got == {10: ("far away", "Travel", 2, 4), 11: ("late", "Other", 1, 1), 9: ("last", "Cut", 2, 13)}
     notes = spark.createDataFrame([(10,), (11,), (12,)], "enrolment_id long")
-    got = {r.enrolment_id: r.category for r in rs.attach_labels(notes, labels, "enrolment_id").collect()}
-    assert got == {10: "Travel", 11: "No Show", 12: None}
+    found = rs.attach_labels(notes, rs.first_labels(lines), "enrolment_id").collect()
+    assert {r.enrolment_id: r.category for r in found} == {10: "Travel", 11: "Other", 12: None}
+
+
+def test_malformed_lines_are_written_with_reply_and_line(spark, small, scratch):
+    labels, quarantine = f"{scratch}/labels", f"{scratch}/malformed"
+    reasons.land_label_responses(spark, small, labels, quarantine)
+    lines = rs.reply_lines(spark.read.parquet(f"{small}/label_responses.parquet"))
+    bad = spark.read.parquet(quarantine)
+    assert bad.columns == ["response_id", "line", "raw"]
+    assert bad.count() == lines.where("kind = 'malformed'").count() > 0
+    assert spark.read.parquet(labels).count() == lines.where("kind = 'label'").select("row_id").distinct().count()
 
 
 def test_affinity_shares_and_dropped_zero(spark):
