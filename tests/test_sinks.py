@@ -2,11 +2,12 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, rows_of_spark
 from recruitlens import sinks
-from recruitlens.plans import ads, costs, funnel, projects, referrals, sites
+from recruitlens.plans import ads, costs, funnel, projects, publish, referrals, sites
 from recruitlens.sources.files import read_csv
 from recruitlens.sources.tables import Tables
 
@@ -87,3 +88,45 @@ def test_report_exports_round_trip(spark, tiny, scratch):
         assert found.columns == wanted.columns
         # The reader takes an empty field for a missing value.
         assert_same_rows(rows_of_spark(found), rows_of_spark(wanted.replace("", None)))
+
+
+def test_a_run_of_several_tables_is_visible_as_a_whole_or_not_at_all(spark, scratch, monkeypatch):
+    first, second = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    one = spark.createDataFrame([(1, 'a "b"\nc'), (2, None)], "n long, s string")
+    other = spark.createDataFrame([(dt.date(2024, 1, 1), 1.5)], "d date, x double")
+    sinks.publish_tables({"one": one, "other": other}, scratch, first)
+    write, calls = sinks.write_csv, []
+
+    def stops_at_the_second(table, path):
+        calls.append(path)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        write(table, path)
+
+    monkeypatch.setattr(sinks, "write_csv", stops_at_the_second)
+    for run_ts in (first, second):
+        calls.clear()
+        with pytest.raises(RuntimeError):
+            sinks.publish_tables({"one": one.limit(1), "other": other}, scratch, run_ts)
+    assert sinks.published_runs(spark, scratch) == [(first, ["one", "other"])]
+    assert_same_rows(rows_of_spark(sinks.read_published(spark, scratch, first, "one")), rows_of_spark(one))
+    monkeypatch.setattr(sinks, "write_csv", write)
+    sinks.publish_tables({"one": one, "other": other}, scratch, second)
+    sinks.publish_tables({"one": one.limit(1), "other": other}, scratch, first)
+    assert [r for r, _ in sinks.published_runs(spark, scratch)] == [first, second]
+    assert sinks.read_published(spark, scratch, first, "one").count() == 1
+    assert sinks.read_published(spark, scratch, second, "one").count() == 2
+    with pytest.raises(ValueError):
+        sinks.read_published(spark, scratch, second, "third")
+
+
+def test_report_set_counts_what_had_landed_by_each_run(spark, tiny):
+    rows = {(r.run_ts, r.dataset): r for r in publish.publish_report_set(spark, tiny).collect()}
+    assert len(rows) == 9 and {t for (t, _), r in rows.items() if r.latest} == {dt.datetime(2025, 1, 1)}
+    late = dt.datetime(2025, 1, 1)
+    enrolments = Tables(spark, tiny).enrolments.where(F.col("loaded_at") <= F.lit(late).cast("timestamp_ntz"))
+    t = Tables(spark, tiny)
+    want = funnel.fn.funnel_counts(funnel.fn.referral_rows(enrolments, t.status_log, t.trial_records, t.sites, t.campaigns),
+                                   funnel.FUNNEL_DIMS)
+    found = rows[late, "referral_funnel"]
+    assert (found.row_count, found.total) == tuple(want.agg(F.count("*"), F.sum("referrals")).first())
