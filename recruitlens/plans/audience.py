@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recruitlens.operators import audience as au
+from recruitlens.operators import scoring
 from recruitlens.session import materialize
 from recruitlens.sources.tables import Tables
 
@@ -58,6 +59,18 @@ def audience_training_set(spark: SparkSession, root: str, dictionary: Mapping[st
     return au.training_rows(Tables(spark, root).people, dictionary, seed=seed)
 
 
+def response_scores(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """How likely each person is to respond, learned from 70% of the people and banded from 1 (likeliest) to 10."""
+    return scoring.response_scores(Tables(spark, root).people, seed=seed)
+
+
+def write_band_check(scores: DataFrame, path: str) -> None:
+    """Write the response rate and mean score per band over the people that the model has not learned from."""
+    (scores.where("split = 'test'").groupBy("band")
+     .agg(F.count(F.lit(1)).alias("people"), F.avg("label").alias("response_rate"), F.avg("score").alias("mean_score"))
+     .write.mode("overwrite").parquet(path))
+
+
 def audience_drivers(spark: SparkSession, root: str, trees: int = 100, seed: int = 42) -> DataFrame:
     """Age-band response index, ranked feature importances and class balance as (section, label, value)."""
     people = Tables(spark, root).people
