@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recruitlens.llm.shared import ALPHANUMERIC, SEPARATOR, add_columns, joined_bytes, mix, word_hashes
+from recruitlens.llm.shared import ALPHANUMERIC, SEPARATOR, add_columns, joined_bytes, mix, text_slices, word_hashes
+from recruitlens.session import materialize
 
-#: Labelled rows that the classifiers are fitted on at most, and unlabelled rows that they can label for each other.
+#: Labelled rows that the classifiers are fitted on at most. They label all other rows for each other.
 LABELLED_ROWS = 10_000
-UNLABELLED_ROWS = 4_000
 
 #: Rounds of exchange, and the calibrated probability from which on one classifier's label is passed to the other.
 ROUNDS = 2
@@ -29,6 +31,9 @@ PRECISION = 0.985
 #: Features are hashed to so many slots.
 SLOTS = 2 ** 20
 
+#: Columns that a judgement adds to the documents.
+JUDGED = ("text_score", "metadata_score", "unfit", "keep")
+
 _SHARES = np.array([0.002, 0.01, 0.03, 0.06, 0.1, 0.15, 0.25, 0.4])
 
 
@@ -82,15 +87,13 @@ class Classifier:
     slots: np.ndarray
     weights: np.ndarray
     bias: float
-    scale: float = 1.0
-    shift: float = 0.0
 
     def score(self, row: np.ndarray, slot: np.ndarray, n: int) -> np.ndarray:
-        """Calibrated log odds of n rows."""
+        """Log odds of n rows."""
         at = np.minimum(np.searchsorted(self.slots, slot), len(self.slots) - 1)
         used = self.slots[at] == slot
         row, at = _once(row[used], at[used])
-        return self.scale * (self.bias + np.bincount(row, self.weights[at], n)) + self.shift
+        return self.bias + np.bincount(row, self.weights[at], n)
 
 
 def _descend(row, column, columns, y, penalty, steps=200):
@@ -122,21 +125,41 @@ def fit(row: np.ndarray, slot: np.ndarray, y: np.ndarray) -> Classifier:
     return Classifier(chosen, weights, bias)
 
 
-def _calibrated(classifier: Classifier, row: np.ndarray, slot: np.ndarray, y: np.ndarray) -> Classifier:
-    """The classifier with its log odds scaled and shifted to fit held-out labels (Platt scaling)."""
-    scores = classifier.score(row, slot, len(y))
-    (scale,), shift = _weigh(scores[:, None], y)
-    return replace(classifier, scale=scale, shift=shift)
+def taught(fit_rows: np.ndarray, unfit_rows: np.ndarray, fit_total: int, unfit_total: int) -> Classifier:
+    """A classifier from the number of rows with each slot, among those that the other view is sure about.
+
+    Each feature that tells the classes apart weighs as much as it is more frequent among unfit rows.
+    """
+    n, share = fit_rows + unfit_rows, unfit_total / max(1, fit_total + unfit_total)
+    weights = np.log((unfit_rows + 0.5) / (unfit_total + 1)) - np.log((fit_rows + 0.5) / (fit_total + 1))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = 2 * (np.nan_to_num(unfit_rows * np.log(unfit_rows / (n * share)))
+                     + np.nan_to_num(fit_rows * np.log(fit_rows / (n * (1 - share)))))
+    chosen = np.flatnonzero((ratio > 12) & (np.abs(weights) > 1)) if fit_total and unfit_total else []
+    chosen = chosen if len(chosen) else np.zeros(1, dtype=np.int64)
+    return Classifier(chosen, weights[chosen] if fit_total and unfit_total else np.zeros(1), 0.0)
+
 
+def _calibrated(parts: list[Classifier], row: np.ndarray, slot: np.ndarray, y: np.ndarray) -> Classifier:
+    """One classifier from several, weighed so that the log odds of their sum fit held-out labels (Platt scaling).
 
-def _weigh(scores: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on a few columns, by Newton's method with a small penalty."""
+    Each is taken at its word where held-out rows don't say otherwise: they may lack what only other rows showed.
+    """
+    shares, bias = _weigh(np.column_stack([c.score(row, slot, len(y)) for c in parts]), y, prior=1.0)
+    slots, at = np.unique(np.concatenate([c.slots for c in parts]), return_inverse=True)
+    weights = np.bincount(at, np.concatenate([w * c.weights for w, c in zip(shares, parts)]), len(slots))
+    return Classifier(slots, weights, bias + float(sum(w * c.bias for w, c in zip(shares, parts))))
+
+
+def _weigh(scores: np.ndarray, y: np.ndarray, prior: float = 0.0) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression on a few columns, by Newton's method; weights are drawn to ``prior``."""
     x = np.column_stack((scores, np.ones(len(y))))
-    weights = np.zeros(x.shape[1])
+    expected = np.append(np.full(scores.shape[1], prior), 0.0)
+    weights = expected.copy()
     for _ in range(25):
         p = _sigmoid(x @ weights)
         bend = (x * (p * (1 - p))[:, None]).T @ x + np.eye(x.shape[1])
-        weights = weights - np.linalg.solve(bend, x.T @ (p - y) + weights)
+        weights = weights - np.linalg.solve(bend, x.T @ (p - y) + weights - expected)
     return weights[:-1], float(weights[-1])
 
 
@@ -152,17 +175,54 @@ class Judge:
         return scores @ self.weights + self.bias
 
 
-def co_train(views: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Judge | None:
-    """Fit two views on labelled rows, and let each label rows for the other where it is sure.
+def exchange(rows: DataFrame, views: tuple[Classifier, Classifier]) -> list[Classifier]:
+    """What each view can learn from the rows that the other one is sure about; ``rows`` has _text and _metadata.
 
-    ``views`` has rows and slots of both kinds of features; ``labels`` is 1 for unfit, 0 for fit, NaN for unlabelled.
-    A part of the labelled rows is held out to calibrate both views and to weigh them against each other, so a view
-    that knows little has little say and passes on no labels. None if the labels hold one class only.
+    Both views score every row. Spark adds up, for each view, how many rows of either class have each feature, so no
+    row leaves its task and the sums have at most SLOTS entries a view.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(views)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        views = shared.value
+        counts = np.zeros((2, 2, SLOTS + 1), dtype=np.int64)  # view, class, slot; the last place counts rows
+        for batch in batches:
+            for first, last in text_slices(batch.column("_text")):
+                part = batch.slice(first, last - first)
+                features = (_once(*text_features(part.column("_text"))), _flat(part.column("_metadata")))
+                for view, other in ((0, 1), (1, 0)):
+                    chance = _sigmoid(views[view].score(*features[view], len(part)))
+                    row, slot = features[other]
+                    for kind, sure in enumerate((chance <= 1 - CONFIDENT, chance >= CONFIDENT)):
+                        np.add.at(counts[other, kind], slot[sure[row]], 1)
+                        counts[other, kind, SLOTS] += sure.sum()
+        for view in (0, 1):
+            slot = np.flatnonzero(counts[view].any(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(slot), view)), pa.array(slot), *map(pa.array, counts[view][:, slot])],
+                                             ["view", "slot", "fit", "unfit"])
+
+    sums = (rows.select("_text", "_metadata").mapInArrow(work, "view long, slot long, fit long, unfit long")
+            .groupBy("view", "slot").agg(F.sum("fit").alias("fit"), F.sum("unfit").alias("unfit")).toArrow())
+    result = []
+    for view in (0, 1):
+        own = sums.filter(pc.equal(sums["view"], view))
+        counts = np.zeros((2, SLOTS + 1), dtype=np.int64)
+        counts[:, own["slot"].to_numpy()] = own["fit"].to_numpy(), own["unfit"].to_numpy()
+        result.append(taught(*counts[:, :SLOTS], *counts[:, SLOTS].tolist()))
+    return result
+
+
+def co_train(views: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
+             teach: Callable[[tuple[Classifier, Classifier]], list[Classifier]]) -> Judge | None:
+    """Fit two views on labelled rows, and let each label all other rows for the other where it is sure.
+
+    ``views`` has rows and slots of both kinds of features of the labelled rows; ``labels`` is 1 for unfit, 0 for fit.
+    ``teach`` gives what both views learn from each other (see exchange). A part of the labelled rows is held out to
+    calibrate both views and to weigh them against each other, so a view that knows little has little say and passes
+    on no labels. None if the labels hold one class only.
     """
-    order = np.random.default_rng(1).random(len(labels))
-    held = ~np.isnan(labels) & (order < HELD_OUT)
-    known = [np.where(held, np.nan, labels) for _ in views]
-    if any(len(np.unique(labels[part & ~np.isnan(labels)])) < 2 for part in (held, ~held)):
+    held = np.random.default_rng(1).random(len(labels)) < HELD_OUT
+    if any(len(np.unique(labels[part])) < 2 for part in (held, ~held)):
         return None
 
     def part(view: int, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,17 +230,11 @@ def co_train(views: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) ->
         inside = chosen[row]
         return (np.cumsum(chosen) - 1)[row[inside]], slot[inside]
 
-    for round_ in range(ROUNDS + 1):
-        fitted = []
-        for view, y in enumerate(known):
-            chosen = ~np.isnan(y)
-            fitted.append(_calibrated(fit(*part(view, chosen), y[chosen]), *part(view, held), labels[held]))
-        if round_ == ROUNDS:
-            break
-        open_rows = np.isnan(labels)
-        for view, other in ((0, 1), (1, 0)):
-            chance = _sigmoid(fitted[view].score(*part(view, open_rows), int(open_rows.sum())))
-            known[other][open_rows] = np.where(chance >= CONFIDENT, 1.0, np.where(chance <= 1 - CONFIDENT, 0.0, np.nan))
+    own = [fit(*part(view, ~held), labels[~held]) for view in (0, 1)]
+    fitted = [_calibrated([c], *part(view, held), labels[held]) for view, c in enumerate(own)]
+    for _ in range(ROUNDS):
+        learned = teach(tuple(fitted))
+        fitted = [_calibrated([own[view], learned[view]], *part(view, held), labels[held]) for view in (0, 1)]
     scores = np.column_stack([f.score(*part(view, held), int(held.sum())) for view, f in enumerate(fitted)])
     weights, bias = _weigh(scores, labels[held])
     judge = Judge(tuple(fitted), weights, bias, 0.0)
@@ -215,19 +269,15 @@ def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def train_judge(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...], key: str = "doc_id",
                 text: str = "text") -> Judge | None:
-    """Fit a judge on at most LABELLED_ROWS labelled and UNLABELLED_ROWS other documents, chosen by a hash of the key.
+    """Fit a judge on at most LABELLED_ROWS labelled documents, chosen by a hash of the key, and on all others.
 
     ``labels`` has the key, quality (0 is poor) and toxic (1 is toxic); a document that is either counts as unfit.
     """
     unfit = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1.0).when(F.col("quality") == 1, 0.0)
     known = (labels.select(F.col(key).alias("_id"), unfit.alias("_label")).where("_label IS NOT NULL AND _id IS NOT NULL")
-             .orderBy(F.xxhash64("_id"), "_id").limit(LABELLED_ROWS))
-    others = (docs.select(F.col(key).alias("_id")).where("_id IS NOT NULL")
-              .orderBy(F.xxhash64("_id", F.lit(1)), "_id").limit(UNLABELLED_ROWS))
-    chosen = known.union(others.withColumn("_label", F.lit(None).cast("double"))).groupBy("_id").agg(
-        F.max("_label").alias("_label"))
-    rows = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"),
-                       metadata_features(docs, metadata).alias("_metadata")).join(F.broadcast(chosen), "_id")
+             .groupBy("_id").agg(F.max("_label").alias("_label")).orderBy(F.xxhash64("_id"), "_id").limit(LABELLED_ROWS))
+    known = F.broadcast(materialize(known))
+    rows = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"), metadata_features(docs, metadata).alias("_metadata"))
 
     def start():
         def compute(texts: pa.Array) -> list[pa.Array]:
@@ -237,12 +287,13 @@ def train_judge(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...], k
 
         return compute
 
-    found = add_columns(rows, "_text", "_words array<int>", start).select("_id", "_label", "_words", "_metadata")
+    found = add_columns(rows.join(known, "_id"), "_text", "_words array<int>", start).select("_id", "_label", "_words", "_metadata")
     table = found.toArrow().sort_by("_id").combine_chunks()
     if not len(table):
         return None
     views = [_flat(table[c].chunk(0)) for c in ("_words", "_metadata")]
-    return co_train(views, table["_label"].to_numpy().astype(float))
+    others = rows.join(known, "_id", "left_anti")
+    return co_train(views, table["_label"].to_numpy().astype(float), lambda fitted: exchange(others, fitted))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("lang", "source", "n_chars"),
@@ -277,8 +328,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...
 
 def drop_unfit(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("lang", "source", "n_chars"),
                key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that the classifiers don't reject; columns stay as they are."""
-    return judge_documents(docs, labels, metadata, key, text).where("keep").select(docs.columns)
+    """The documents that the classifiers don't reject; columns stay as they are, whatever their names."""
+    own = {c: f"_own_{c}" for c in docs.columns if c in JUDGED}
+    renamed = docs.withColumnsRenamed(own)
+    judged = judge_documents(renamed, labels.withColumnRenamed(key, own.get(key, key)), tuple(own.get(c, c) for c in metadata),
+                             own.get(key, key), own.get(text, text))
+    return judged.where("keep").select([F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
