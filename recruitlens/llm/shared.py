@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recruitlens.session import materialize
+
 #: At most so many groups count as hot, so the table of hot groups always fits a broadcast.
 HOT_GROUPS = 10_000
 
@@ -110,6 +112,15 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, total: int, spread: Col
                        *[found[v].alias(v) for v in values])
 
 
+def without_repeats(docs: DataFrame, key: str) -> DataFrame:
+    """The rows with one left of those that repeat a key; rows without a key stay."""
+    repeated = materialize(docs.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key))
+    if repeated.isEmpty():
+        return docs
+    return docs.join(repeated, key, "left_anti").select(docs.columns).union(
+        docs.join(repeated, key, "left_semi").select(docs.columns).dropDuplicates([key]))
+
+
 def add_columns(rows: DataFrame, text: str, schema: str, start: Callable[[], Callable[..., list[pa.Array]]],
                 also: tuple[str, ...] = ()) -> DataFrame:
     """Append columns that a Python function computes from a column of texts.

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recruitlens.llm.shared import add_columns, attach
+from recruitlens.llm.shared import add_columns, attach, without_repeats
 from recruitlens.session import materialize
 
 #: The trie join works with the bits from three places of a fingerprint on: of up to five differing bits, at most one
@@ -228,10 +228,13 @@ def simhash_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
                      most: int = 4) -> DataFrame:
-    """The documents with one of each component left, that with the smallest key; columns stay as they are."""
+    """The documents with one of each component left, that with the smallest key, and without repeated rows.
+
+    Columns stay as they are.
+    """
     found = simhash_copies(docs, key, text, shingle, most)
     dropped = found.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(dropped, key, "left_anti").select(docs.columns)
+    return without_repeats(docs.join(dropped, key, "left_anti").select(docs.columns), key)
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:

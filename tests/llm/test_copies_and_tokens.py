@@ -40,7 +40,16 @@ def test_exact_copies(docs):
                 assert r.text_sha256 == hashlib.sha256(text.translate(strip).encode()).hexdigest()
     kept = copies.drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in found if r.kept}
+    ids = [r.doc_id for r in kept.collect()]
+    assert sorted(ids, key=str) == sorted({r.doc_id for r in found if r.kept}, key=str)  # repeated rows are gone as well
+
+
+def test_only_texts_that_pass_the_refinement_are_grouped(docs, monkeypatch):
+    plain = copies._possible_copies
+    monkeypatch.setattr(copies, "_possible_copies", lambda rows: plain(rows).where("false"))
+    for digest_all in (False, True):
+        found = copies.exact_copies(docs, digest_all=digest_all).collect()
+        assert all(r.group_size == 1 for r in found) and any(r.text_sha256 for r in found) == digest_all
 
 
 def test_token_counts(docs):
