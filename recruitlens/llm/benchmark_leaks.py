@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from recruitlens.llm.shared import ALPHANUMERIC, joined_bytes, mix, text_slices, word_hashes
+from recruitlens.session import materialize
 
 #: Word positions that each spaced seed compares; it ignores those between. Together they hit every stretch of WINDOW
 #: words in which at most two words differ.
@@ -74,22 +75,46 @@ class Block:
             known[sorted_hashes >> np.uint64(64 - _FILTER_BITS)] = True
             self.seeds.append((seed, sorted_hashes, places, known))
         self.item = item
+        self.around = np.pad(self.words, WINDOW)
 
     def hits(self, words: np.ndarray) -> np.ndarray:
-        """Distinct alignments (benchmark item, place in the words where the item would begin) that share a seed."""
+        """Distinct alignments (benchmark item, place in the words where the item would begin) that may be leaks.
+
+        They share a seed, and enough words around it. Many items and texts can share a common phrase, so alignments
+        are built and judged in parts of about _AT_ONCE, and few of them are kept.
+        """
         found = [np.zeros((0, 2), dtype=np.int64)]
+        around = np.pad(words, WINDOW, constant_values=1)
         for seed, sorted_hashes, places, known in self.seeds:
             hashes = _seed_hashes(words, seed)
             at = np.flatnonzero(known[hashes >> np.uint64(64 - _FILTER_BITS)])
             first = np.searchsorted(sorted_hashes, hashes[at])
             count = np.searchsorted(sorted_hashes, hashes[at], side="right") - first
             total = np.cumsum(count)
-            nth = np.arange(total[-1] if len(total) else 0) - np.repeat(total - count, count)
-            place = places[np.repeat(first, count) + nth]
-            item = self.item[place]
-            found.append(np.unique(np.stack((item, np.repeat(at, count) - place + self.edges[item]), axis=1), axis=0))
+            for begin in range(0, int(total[-1]) if len(total) else 0, _AT_ONCE):
+                nth = np.arange(begin, min(begin + _AT_ONCE, total[-1]))
+                hit = np.searchsorted(total, nth, side="right")
+                place, there = places[first[hit] + nth - (total - count)[hit]], at[hit]
+                near = self._near(place, around, there, seed[-1])
+                item = self.item[place[near]]
+                found.append(np.unique(np.stack((item, there[near] - place[near] + self.edges[item]), axis=1), axis=0))
         return np.unique(np.concatenate(found), axis=0)
 
+    def _near(self, place: np.ndarray, around: np.ndarray, at: np.ndarray, last: int) -> np.ndarray:
+        """Which alignments have a window over the seed with enough equal words; items shorter than a window stay."""
+        equal = np.zeros(len(place), dtype=np.int8)
+        steps = range(last + 1 - WINDOW, WINDOW)
+        row = []  # whether the words are equal, for the last WINDOW steps
+        near = np.diff(self.edges)[self.item[place]] < WINDOW
+        for k in steps:
+            row.append(self.around[place + (k + WINDOW)] == around[at + (k + WINDOW)])
+            equal += row[-1]
+            if len(row) > WINDOW:
+                equal -= row.pop(0)
+            if len(row) == WINDOW:
+                near |= equal >= WINDOW - tolerated(WINDOW)
+        return near
+
     def overlaps(self, words: np.ndarray, document: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Document, item, place and equal words of every verified alignment. ``document`` tells each word's document."""
         hits = self.hits(words)
@@ -149,7 +174,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     schema = StructType([StructField("_key", docs.schema[key].dataType),
                          StructField("_item", benchmark.schema[item_key].dataType)]).add("first_word", "long").add("equal_words", "long")
     plain = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    for block in _blocks(benchmark, item_key, text):
+    blocks = _blocks(benchmark, item_key, text)
+    block, following = next(blocks, None), next(blocks, None)
+    while block:
         shared = docs.sparkSession.sparkContext.broadcast(block)
         id_type = pa.array(block.ids).type
 
@@ -172,7 +199,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                         pa.array([r[3] for r in rows], pa.int64())], schema.names)
 
         leaks = plain.mapInArrow(work, schema)
+        if found is not None or following:  # of several blocks, only one is in memory at a time
+            leaks = materialize(leaks)
+            shared.destroy()
         found = leaks if found is None else found.union(leaks)
+        block, following = following, next(blocks, None)
     if found is None:
         found = docs.sparkSession.createDataFrame([], schema)
     return found.withColumnsRenamed({"_key": key, "_item": item_key})

@@ -116,7 +116,7 @@ def scan_text(text: str) -> tuple[int, list[int], list[str], list[str], float]:
     words = text.translate(_LETTERS).split(" ")
     words = [w for w in words if w]
     joined = f" {' '.join(words)} "
-    places, base, labels, scores = [], set(), set(), []
+    places, base, labels, decisive = [], set(), set(), {}
     word = at = 0
     tagged = False
     for end, (phrase, label) in _automaton().iter(joined):
@@ -129,11 +129,14 @@ def scan_text(text: str) -> tuple[int, list[int], list[str], list[str], float]:
         tagged |= phrase == TAG
         if label:
             labels.add(label)
-            scores.append(_licence(label)[1])
+            # Names of licences end with those of others: the longest phrase up to a word says which one is meant.
+            decisive[end] = max(decisive.get(end, ("", "")), (phrase, label), key=lambda found: len(found[0]))
+    named = {label for _, label in decisive.values()}
+    scores = [_licence(label)[1] for label in (named - {"reserved"} or named)]
     for match in _TAGGED.finditer(text) if tagged else ():
         stated, score = evaluate(match[1])
         labels |= stated
-        scores += [score] if stated else []
+        scores = [*(scores if named != {"reserved"} else ()), score] if stated else scores
     return len(words), places, sorted(base), sorted(labels), min(scores, default=0.0)
 
 
@@ -143,7 +146,8 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     - n_words: words (runs of letters, digits and characters beyond ASCII)
     - phrase_words: word numbers, from 0, at which a plain notice phrase starts, in order
     - phrase_labels, license_labels: labels of those phrases; of all notices and licence expressions, sorted
-    - license_score: how freely the text may be used by the strictest statement, 0 to 1; 0 without any
+    - license_score: how freely the text may be used by the strictest statement, 0 to 1; 0 without any. Reserved rights
+      count only where no licence is named.
 
     An Aho-Corasick automaton finds all phrases in one pass over the words. Null and empty texts have no words and no
     labels. Other columns stay, but for those named like the new ones.

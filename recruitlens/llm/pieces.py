@@ -231,11 +231,11 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids") -> Data
 
 
 def document_pieces(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Digests of every document's ids and of the text that they decode to."""
+    """Digests of every document's ids, of the text that they decode to, and of the source bytes where pieces end."""
     docs = spark.read.parquet(os.path.join(tables, "documents.parquet")).select("doc_id", "text")
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(docs, model).select("doc_id", "ids", F.array_max("ends").alias("n_bytes"))
+    encoded = encode_pieces(docs, model).select(
+        "doc_id", "ids", F.sha2(F.array_join("ends", " "), 256).alias("ends_sha256"))
     return decode_pieces(encoded, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.col("n_bytes").cast("long").alias("n_bytes"))
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "ends_sha256")

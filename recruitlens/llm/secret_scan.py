@@ -38,12 +38,22 @@ KEPT_CHARS = 200
 #: A character counts at most so often when the randomness of a literal is measured, so padding does not hide the rest.
 REPEATS = 32
 
-# name = value, name: value, "name": value, name := value or name => value; a value is one or more quoted strings or
-# names joined by +, or a bare word. Possessive repeats keep the search linear in texts without assignments.
-_VALUE = r"\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'|[A-Za-z0-9_$./+=@!#%^&*~-]++"
-_PAIR = re.compile(rf"(?<![\w$.-])([A-Za-z_$][\w$.-]*+)[\"']?[\x20\t]*+(?::=|=>|=(?!=)|:(?!//))[\x20\t]*+"
-                   rf"((?:{_VALUE})(?:[\x20\t]*+\+[\x20\t]*+(?:{_VALUE}))*+)")
-_ITEM = re.compile(_VALUE)
+# Tokens of source and configuration text. Possessive repeats keep the search linear in texts without assignments.
+_SPACE = r"[\x20\t]*+"
+_STRING = (r"[rRbBuUfF]{0,2}(?:\"\"\"(?:[^\\]|\\.)*?\"\"\"|'''(?:[^\\]|\\.)*?'''"
+           r"|\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+')")
+_BARE = r"[A-Za-z0-9_$./+=@!#%^&*~-]++"
+_VALUE = rf"(?:{_STRING}|{_BARE})"
+# A name may have a text in brackets as its last part, or stand in quotes, and a type may follow it. Strings may begin
+# on the next line or in a parenthesis, and values may be joined by +.
+_PAIR = re.compile(
+    rf"(?<![\w$.-])(?P<name>[A-Za-z_$][\w$.-]*+)(?:\[[\"'](?P<part>[^\"'\]\n]++)[\"']\])?[\"']?"
+    rf"(?:{_SPACE}:{_SPACE}&?[A-Za-z_][\w.]*+(?:\[[\w., |]*+\]|<[\w., ]*+>)?(?={_SPACE}=(?!=)))?"
+    rf"(?P<sign>{_SPACE}(?::=|=>|=(?!=)|:(?!//))(?:{_SPACE}\(?\s*+(?={_STRING})|{_SPACE}))"
+    rf"(?P<value>{_VALUE}(?:{_SPACE}\+{_SPACE}{_VALUE})*+)", re.DOTALL)
+_ITEM = re.compile(_VALUE, re.DOTALL)
+_QUOTED = re.compile(r"[rRbBuUfF]{0,2}(\"\"\"|'''|[\"'])(.*)\1", re.DOTALL)
+_NAME = re.compile(r"[A-Za-z_$][\w$.]*")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 _PLACEHOLDER = re.compile(r"(?i)[<$%{]|change.?me|example|your")
 _HEAD = 9  # characters that tell a placeholder
@@ -97,6 +107,18 @@ def _randomness(literal: str | Summary) -> float:
     return min(1.0, entropy / 4) * (0.0 if kinds == 1 and characters.isalpha() else 0.7 if kinds == 1 else 1.0)
 
 
+def _stands_for_itself(match: re.Match, word: str) -> bool:
+    """Whether a bare word is a value, as in configuration, and not a name or a call, as in source text.
+
+    Configuration writes ``name: value`` or ``name=value`` up to the next white space. With spaces around the sign, only
+    a word that cannot be a name counts.
+    """
+    after = match.string[match.end():match.end() + 1]
+    if after and not after.isspace() and after not in ",;\"'":
+        return False
+    return match["sign"] == "=" or ":" in match["sign"] or not _NAME.fullmatch(word)
+
+
 def assigned_literals(text: str) -> Iterator[tuple[str, str | Summary, int, int]]:
     """Name, literal and its place for every assignment in source or configuration text.
 
@@ -106,20 +128,22 @@ def assigned_literals(text: str) -> Iterator[tuple[str, str | Summary, int, int]
     """
     constants: dict[str, str | Summary] = {}
     for match in _PAIR.finditer(text):
-        name, literal, known = match[1], "", True
-        for item in _ITEM.finditer(match[2]):
+        name, value, literal, known = match["part"] or match["name"], match["value"], "", True
+        for item in _ITEM.finditer(value):
             part = item[0]
-            if part[0] in "\"'":
-                literal = _joined(literal, part[1:-1])
+            if quoted := _QUOTED.fullmatch(part):
+                literal = _joined(literal, quoted[2])
             elif part in constants:
                 literal = _joined(literal, constants[part])
-            elif len(match[2]) == len(part):
+            elif len(value) == len(part) and _stands_for_itself(match, part):
                 literal = _joined(literal, part)
-            elif part != "+":  # an unknown name within a sum
+            elif part != "+":  # a name that no literal was assigned to
                 known = False
         if known:
             constants[name] = literal
-            yield name, literal, match.start(2), match.end(2)
+            yield name, literal, match.start("value"), match.end("value")
+        else:
+            constants.pop(name, None)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, float]]:

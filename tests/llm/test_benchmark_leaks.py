@@ -2,6 +2,10 @@
 
 import itertools
 import random
+import time
+
+import numpy as np
+import pyarrow as pa
 
 from recruitlens.llm import benchmark_leaks as leaks
 
@@ -57,3 +61,15 @@ def test_case_of_all_alphabets(spark):
     bench = spark.createDataFrame([(7, item), (8, item.upper())], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.first_word, r.equal_words) for r in leaks.benchmark_leaks(docs, bench).collect()}
     assert found == {(1, 7, 1, 12), (1, 8, 1, 12), (2, 7, 0, 12), (2, 8, 0, 12)}
+
+
+def test_common_phrases_cost_little():
+    """2,000 items begin alike, and a text repeats that beginning 2,000 times; one item stands there in full."""
+    begin = "which of the following answers is right".split()
+    items = [[*begin, *(f"w{i}x{k}" for k in range(8))] for i in range(2_000)]
+    text = [w for i in range(2_000) for w in (*begin, f"other{i}")] + items[77]
+    hashes = [leaks.word_hashes(leaks.joined_bytes(pa.array([" ".join(w)]))[0], leaks.ALPHANUMERIC)[2] for w in (*items, text)]
+    block = leaks.Block(list(range(2_000)), np.concatenate(hashes[:-1]), np.arange(2_001) * 15)
+    started = time.process_time()
+    found = list(block.overlaps(hashes[-1], np.zeros(len(text), dtype=np.int64)))
+    assert [f[1] for f in found] == [77] and time.process_time() - started < 10

@@ -28,7 +28,7 @@ def test_lattice_sums_all_ways_to_cut():
 
 def test_counts_and_scores(spark, monkeypatch):
     rng = random.Random(3)
-    words = [f"wort{i}" for i in range(60)] + ["The", "the", "É", "é", "🎉", "x" * 5_000]
+    words = [f"wort{i}" for i in range(60)] + ["a\x00b", "The", "the", "É", "é", "🎉", "x" * 5_000]
     texts = [" \n".join(rng.choices(words[:30 + i % 37], k=rng.randint(1, 40))) for i in range(80)] + [None, "", "neverseen"]
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(5, texts[5], "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
