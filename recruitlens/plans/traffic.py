@@ -14,6 +14,7 @@ from recruitlens.operators import traffic as tr
 from recruitlens.operators.dedupe import current_enrolments
 from recruitlens.session import checkpoint_root, sub_path
 from recruitlens.sinks import publish_snapshot, read_snapshot_runs
+from recruitlens.sources.payloads import flatten_web_report
 from recruitlens.sources.tables import Tables
 
 # The whole span of the event tables.
@@ -71,6 +72,14 @@ def publish_traffic_snapshot(spark: SparkSession, root: str, runs=DEFAULT_RUNS,
         "users", "active_users")
 
 
+def land_web_report(pages: DataFrame, rows_path: str, quarantine_path: str) -> None:
+    """Write the daily rows of landed report pages as a table and the corrupt pages, with their keys, to quarantine."""
+    keys = tuple(c for c in pages.columns if c != "payload")
+    rows, bad = flatten_web_report(pages, keep=keys)
+    rows.write.mode("overwrite").parquet(rows_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
+
+
 def web_sessionization(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Visitor sessions per user and property, split by an inactivity gap."""
     sessions = tr.sessionize(Tables(spark, root).web_events, gap_minutes * 60)

@@ -40,10 +40,10 @@ def whole_number(c) -> F.Column:
 
 
 def parse_pages(pages: DataFrame, text: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Parse page text with ``schema``; return (parsed pages with column ``page``, corrupt pages)."""
-    parsed = pages.withColumn("page", F.from_json(F.col(text), schema, _PARSE))
-    bad = F.col("page._corrupt").isNotNull() | F.col("page").isNull()
-    return parsed.where(~bad), parsed.where(bad).drop("page")
+    """Parse page text with ``schema``; return (parsed pages with column ``_page``, corrupt pages)."""
+    parsed = pages.withColumn("_page", F.from_json(F.col(text), schema, _PARSE))
+    bad = F.col("_page._corrupt").isNotNull() | F.col("_page").isNull()
+    return parsed.where(~bad), parsed.where(bad).drop("_page")
 
 
 def flatten_ads(pages: DataFrame, text: str = "payload",
@@ -56,7 +56,7 @@ def flatten_ads(pages: DataFrame, text: str = "payload",
     value that is not a number, gives NULL.
     """
     good, bad = parse_pages(pages, text, AD_PAGE)
-    ads = good.select(*keep, F.posexplode("page.data").alias("position", "ad"))
+    ads = good.select(*keep, F.posexplode("_page.data").alias("position", "ad"))
     first = F.get(F.col("ad.insights.data"), 0)
     flat = ads.select(
         *keep, F.col("position").cast("int").alias("position"),
@@ -85,7 +85,7 @@ def flatten_web_report(pages: DataFrame, text: str = "payload", keep: Sequence[s
     parsed from yyyyMMdd and metrics are parsed as whole numbers.
     """
     good, bad = parse_pages(pages, text, REPORT_PAGE)
-    rows = good.select(*keep, F.explode("page.rows").alias("r"))
+    rows = good.select(*keep, F.explode("_page.rows").alias("r"))
     cols = []
     for i, d in enumerate(dims):
         v = F.get(F.col("r.dimension_values"), i)["value"]

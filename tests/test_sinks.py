@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, rows_of_spark
 from recruitlens import sinks
-from recruitlens.plans import ads, costs, funnel, projects, publish, referrals, sites
+from recruitlens.plans import ads, costs, funnel, projects, publish, referrals, sites, traffic
+from recruitlens.session import checkpoint_root
 from recruitlens.sources.files import read_csv
 from recruitlens.sources.tables import Tables
 
@@ -130,3 +131,27 @@ def test_report_set_counts_what_had_landed_by_each_run(spark, tiny):
                                    funnel.FUNNEL_DIMS)
     found = rows[late, "referral_funnel"]
     assert (found.row_count, found.total) == tuple(want.agg(F.count("*"), F.sum("referrals")).first())
+
+
+def test_corrupt_report_pages_are_recorded(spark, scratch):
+    row = '{"dimension_values":[{"value":"20240105"},{"value":"US"}],"metric_values":[{"value":"3"},{"value":"2"},{"value":"x"}]}'
+    pages = spark.createDataFrame([("p1", 1, f'{{"rows":[{row},{row}]}}'), ("p1", 2, f'{{"rows":[{row}'), ("p2", 1, '{"rows":[]}')],
+                                  "property_id string, page int, payload string")
+    traffic.land_web_report(pages, f"{scratch}/rows", f"{scratch}/corrupt")
+    rows = spark.read.parquet(f"{scratch}/rows").collect()
+    assert [(r.property_id, r.page, r.date, r.country, r.sessions, r.users, r.active_users) for r in rows] == [
+        ("p1", 1, dt.date(2024, 1, 5), "US", 3, 2, None)] * 2
+    assert [(r.property_id, r.page, r.reason) for r in spark.read.parquet(f"{scratch}/corrupt").collect()] == [("p1", 2, "invalid JSON")]
+
+
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    class Session:
+        class conf:
+            get = staticmethod(lambda key, default=None: default)
+
+        class sparkContext:
+            master = "spark://somewhere"
+            getCheckpointDir = staticmethod(lambda: None)
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(Session)
