@@ -84,9 +84,9 @@ def audience_drivers(spark: SparkSession, root: str, trees: int = 100, seed: int
         F.struct(F.lit("class").alias("section"), F.lit("rows").alias("label"), F.col("rows").cast("double").alias("value")),
         F.struct(F.lit("class").alias("section"), F.lit("features").alias("label"), F.col("features").cast("double").alias("value")),
     )).alias("r")).select("r.*")
-    encoded = materialize(au.in_exact_share(au.encode_features(people, features, also=("person_id",)),
-                                            "person_id", "label", 0.7, seed, "_train"))
-    importances = au.feature_importance(encoded.where("_train"), features, trees, seed)
+    encoded = materialize(au.encode_features(people, features, also=("person_id",)))
+    train = materialize(au.in_exact_share(encoded, "person_id", "label", 0.7, seed, "_train").where("_train"))
+    importances = au.feature_importance(train, features, trees, seed)
     imp = spark.createDataFrame([("importance", f, v) for f, v in importances],
                                 "section string, label string, value double")
     return index.unionByName(classes).unionByName(count_rows).unionByName(imp)
