@@ -22,6 +22,9 @@ SEEDS = ((0, 1, 2, 3, 4), (0, 4, 5, 7, 8))
 #: An item leaks if so many of its words in a row (or all, if it has fewer) stand in a document.
 WINDOW = 12
 
+#: Words that a seed compares. Items of fewer are everyday phrases; they leak only where they are a line of their own.
+SHORTEST = 5
+
 
 def tolerated(window):
     """How many words of a row may differ: two of 12, one of 10 or 11, none of fewer. Over 0.8 of them are equal."""
@@ -56,6 +59,15 @@ def _seed_hashes(words: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
     return total
 
 
+def _short_hashes(words: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Hash of runs of 1 to SHORTEST - 1 words, each given by its first word and length."""
+    total = length.astype(np.uint64)
+    for k in range(SHORTEST - 1):
+        word = words[np.minimum(first + k, len(words) - 1)]
+        total = mix(total + np.where(k < length, word, np.uint64(0)) * np.uint64(2 * k + 3))
+    return total
+
+
 @dataclass
 class Block:
     """Some benchmark items as word hashes, and the places of their seeds by hash."""
@@ -76,6 +88,11 @@ class Block:
             self.seeds.append((seed, sorted_hashes, places, known))
         self.item = item
         self.around = np.pad(self.words, WINDOW)
+        length = np.diff(self.edges)
+        short = np.flatnonzero((length > 0) & (length < SHORTEST))
+        hashes = _short_hashes(self.words, self.edges[short], length[short])
+        order = np.argsort(hashes, kind="stable")
+        self.short, self.short_hashes = short[order], hashes[order]
 
     def hits(self, words: np.ndarray) -> np.ndarray:
         """Distinct alignments (benchmark item, place in the words where the item would begin) that may be leaks.
@@ -122,6 +139,21 @@ class Block:
         for part in np.split(hits, np.flatnonzero(np.diff(np.cumsum(length) // _AT_ONCE)) + 1) if len(hits) else ():
             yield from self._verify(part, words, document)
 
+    def equal_lines(self, words: np.ndarray, line: np.ndarray, document: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Like overlaps, for the short items: the first line of each document that has an item's words and no others."""
+        if not len(self.short):
+            return
+        first = np.flatnonzero(np.diff(line, prepend=-1))
+        length = np.diff(first, append=len(words))
+        first, length = first[length < SHORTEST], length[length < SHORTEST]
+        hashes = _short_hashes(words, first, length)
+        known = np.isin(hashes, self.short_hashes)
+        first, length, hashes = first[known], length[known], hashes[known]
+        _, distinct = np.unique(np.stack((document[first].astype(np.uint64), hashes)), axis=1, return_index=True)
+        for i in distinct:
+            for at in range(*(np.searchsorted(self.short_hashes, hashes[i], side=s) for s in ("left", "right"))):
+                yield int(document[first[i]]), int(self.short[at]), int(first[i]), int(length[i])
+
     def _verify(self, hits, words, document):
         item, start = hits.T
         length = np.diff(self.edges)[item]
@@ -168,7 +200,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     Words are runs of letters and digits; case (of all alphabets) and punctuation don't matter. Spaced seeds propose
     alignments of item and document; each is then compared word by word (see WINDOW and tolerated). Columns: ``key``,
     ``item_key``, first_word (place of the passage in the document) and equal_words (of the whole alignment). Clean,
-    null and empty documents have no row; items of fewer than five words never match. Repeated rows repeat theirs.
+    null and empty documents have no row. An item of fewer than SHORTEST words leaks where a line of the document has
+    its words and no others; one without words never does. Repeated rows repeat theirs.
     """
     found = None
     schema = StructType([StructField("_key", docs.schema[key].dataType),
@@ -191,7 +224,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                         continue
                     document = np.searchsorted(starts, begin, side="right") - 1
                     counts = np.searchsorted(document, np.arange(len(part)))
-                    rows = list(block.overlaps(words, document))
+                    line = np.searchsorted(np.flatnonzero(data == ord("\n")), begin)
+                    rows = [*block.overlaps(words, document), *block.equal_lines(words, line, document)]
                     yield pa.RecordBatch.from_arrays([
                         part.column("_key").take(pa.array([r[0] for r in rows], pa.int64())),
                         pa.array([block.ids[r[1]] for r in rows], id_type),

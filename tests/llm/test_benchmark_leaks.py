@@ -18,7 +18,9 @@ def test_seeds_hit_every_tolerated_window():
 
 def leaked(document, item):
     size = min(len(item), leaks.WINDOW)
-    return size >= 5 and any(
+    if size < 5:  # the documents have one line each
+        return size > 0 and document == item
+    return any(
         sum(a != b for a, b in zip(document[i:i + size], item[j:j + size])) <= (0 if size < 10 else 1 if size < 12 else 2)
         for j in range(len(item) - size + 1) for i in range(len(document) - size + 1))
 
@@ -63,6 +65,16 @@ def test_case_of_all_alphabets(spark):
     assert found == {(1, 7, 1, 12), (1, 8, 1, 12), (2, 7, 0, 12), (2, 8, 0, 12)}
 
 
+def test_short_items_leak_as_lines_of_their_own(spark):
+    texts = ["Who wrote it?", "Asked: who wrote it", "Intro\r\n  who WROTE it!\n\nwho wrote it", "who wrote\nit", "yes", "", None,
+             "yes\nno\nwho wrote it now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Who wrote it"), (2, "Yes."), (3, "who wrote it?"), (4, "?!"), (5, "who wrote it now")],
+                                  "item_id long, text string")
+    found = sorted(tuple(r) for r in leaks.benchmark_leaks(docs, bench).collect())
+    assert found == [(0, 1, 0, 3), (0, 3, 0, 3), (2, 1, 1, 3), (2, 3, 1, 3), (4, 2, 0, 1), (7, 2, 0, 1), (7, 5, 2, 4)]
+
+
 def test_common_phrases_cost_little():
     """2,000 items begin alike, and a text repeats that beginning 2,000 times; one item stands there in full."""
     begin = "which of the following answers is right".split()
