@@ -74,26 +74,29 @@ def profile_rows(members: DataFrame, cohort: str, as_of, size: Column | None = N
     Sections: 'size', 'gender_count' and 'gender_mean_age' per stored
     gender (NULL its own label), 'headline' mean age, and one
     'affinity:<family>' section per interest family holding each flag's
-    share of the family's 'Y' answers (zero counts give no row). All flag
-    counts come from one wide aggregate, so the table is scanned once.
+    share of the family's 'Y' answers (zero counts give no row). The members
+    are read once, into one row of sums for each gender; every figure comes
+    from those few rows.
     """
     aged = members.withColumn("_age", age_as_of(as_of))
     fams = family_columns(members.columns, families)
     flag_cols = [c for cols in fams.values() for c in cols]
-    wide = aged.agg(F.count(F.lit(1)).alias("_size"), F.avg("_age").alias("_mean_age"),
-                    *[F.count_if(is_flag(c)).alias(c) for c in flag_cols])
+    gender = materialize(aged.groupBy("gender").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_age").alias("_ages"), F.count("_age").alias("_aged"),
+        *[F.count_if(is_flag(c)).alias(c) for c in flag_cols]))
+    wide = gender.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_size"), (F.sum("_ages") / F.nullif(F.sum("_aged"), F.lit(0))).alias("_mean_age"),
+                      *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in flag_cols])
     head = wide.select(
         F.explode(F.array(
             F.struct(F.lit("size").alias("section"), F.lit(cohort[len(COHORT_PREFIX):] if cohort.startswith(COHORT_PREFIX) else cohort).alias("label"),
                      (size if size is not None else F.col("_size")).cast("double").alias("value")),
             F.struct(F.lit("headline").alias("section"), F.lit("mean_age").alias("label"),
                      F.col("_mean_age").cast("double").alias("value")))).alias("r")).select("r.*")
-    gender = aged.groupBy("gender").agg(F.count(F.lit(1)).alias("n"), F.avg("_age").alias("mean_age"))
     gender_rows = gender.select(F.explode(F.array(
         F.struct(F.lit("gender_count").alias("section"), F.col("gender").alias("label"),
-                 F.col("n").cast("double").alias("value")),
+                 F.col("_n").cast("double").alias("value")),
         F.struct(F.lit("gender_mean_age").alias("section"), F.col("gender").alias("label"),
-                 F.col("mean_age").cast("double").alias("value")))).alias("r")).select("r.*")
+                 safe_div("_ages", "_aged").alias("value")))).alias("r")).select("r.*")
     out = head.unionByName(gender_rows)
     if flag_cols:
         family_of = F.create_map(*[x for f, cols in fams.items() for c in cols for x in (F.lit(c), F.lit(f))])
@@ -131,14 +134,19 @@ def response_age_band(age: str = "age") -> Column:
     return expr
 
 
-def rate_index(people: DataFrame, target: str = "responded", age: str = "age") -> DataFrame:
-    """Target rate per age band over the overall rate; unbanded rows count in the overall rate.
+def response_counts(people: DataFrame, target: str = "responded", age: str = "age") -> DataFrame:
+    """People per response label and age band: a dozen rows, from which rate_index and label_shares are worked out."""
+    return people.groupBy(response_label(target).alias("label"), response_age_band(age).alias("band")).agg(
+        F.count(F.lit(1)).alias("people"))
+
+
+def rate_index(counts: DataFrame) -> DataFrame:
+    """Response rate per age band over the overall rate, from response_counts; unbanded people count in the overall rate.
 
     Every band appears; an empty band gets NULL.
     """
-    spark = people.sparkSession
-    labelled = people.select(response_label(target).alias("_y"), response_age_band(age).alias("band"))
-    per_band = labelled.groupBy("band").agg(F.sum("_y").alias("_pos"), F.count(F.lit(1)).alias("_n"))
+    spark = counts.sparkSession
+    per_band = counts.groupBy("band").agg(F.sum(F.col("label") * F.col("people")).alias("_pos"), F.sum("people").alias("_n"))
     whole = Window.partitionBy()
     # per_band holds one row per band plus one for unbanded ages, so this
     # window's single partition is bounded by the band list.
@@ -156,7 +164,12 @@ def feature_columns(people: DataFrame, exclude: Sequence[str] = ("person_id", "r
 def class_balance(people: DataFrame, target: str = "responded") -> DataFrame:
     """Rows and share per response class, with the feature count on every row."""
     features = len(feature_columns(people, ("person_id", target)))
-    counts = people.groupBy(response_label(target).alias("label")).agg(F.count(F.lit(1)).alias("rows"))
+    return label_shares(response_counts(people, target), features)
+
+
+def label_shares(counts: DataFrame, features: int) -> DataFrame:
+    """Rows and share per response label, from response_counts."""
+    counts = counts.groupBy("label").agg(F.sum("people").alias("rows"))
     return counts.select(F.col("label").cast("int"), "rows",
                          (F.col("rows") / F.sum("rows").over(Window.partitionBy())).alias("share"),
                          F.lit(features).cast("int").alias("features"))

@@ -155,6 +155,9 @@ TOKEN_PATTERN = r"[\p{L}\p{Nd}]{2,}"
 # equal ones fall back to the term.
 SCORE_DIGITS = 12
 
+# A term counts as frequent if it holds more than one in so many rows.
+FREQUENT_TERMS = 10_000
+
 
 def significant(c: Column, digits: int) -> Column:
     """``c`` rounded to ``digits`` significant decimal digits."""
@@ -178,17 +181,24 @@ def key_phrases(docs: DataFrame, doc_id: str, text: str, k: int = 20) -> DataFra
     """Top k terms by summed, per-document L2-normalised TF-IDF.
 
     idf = ln((1 + N) / (1 + df)) + 1. All steps are grouped aggregations
-    and joins on term or document; only the document count N reaches the
-    driver, as one number. The documents are written below the checkpoint
-    folder first, so counting them does not run their upstream job a second
-    time.
+    and joins on term or document; only two totals reach the driver. Weights
+    of the terms that hold more than one in FREQUENT_TERMS of all rows are
+    broadcast (there are fewer than FREQUENT_TERMS of them), so a word that
+    stands in most notes does not gather its rows in one task. Documents and
+    terms are written below the checkpoint folder, so no step runs its
+    upstream job a second time.
     """
     docs = materialize(docs.select(doc_id, text))
     n_docs = docs.count()
-    tf = note_terms(docs, doc_id, text)
+    tf = materialize(note_terms(docs, doc_id, text))
+    total = tf.count()
     idf = (tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
            .withColumn("idf", F.log((F.lit(1.0) + F.lit(n_docs)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)))
-    weighted = tf.join(idf.select("term", "idf"), "term").withColumn("w", F.col("tf") * F.col("idf"))
+    idf = materialize(idf)
+    frequent = F.col("df") * FREQUENT_TERMS > total
+    common = F.broadcast(idf.where(frequent).select("term", "idf"))
+    rare = tf.join(common, "term", "left_anti").join(idf.where(~frequent).select("term", "idf"), "term")
+    weighted = tf.join(common, "term").unionByName(rare).withColumn("w", F.col("tf") * F.col("idf"))
     norms = weighted.groupBy(doc_id).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     scores = (weighted.join(norms, doc_id)
               .groupBy("term").agg(F.sum(F.col("w") / F.col("norm")).alias("score"))

@@ -78,19 +78,19 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800,
     next event comes more than ``gap_seconds`` after the previous one.
     Repeated deliveries of an event sit next to each other in that order
     and are counted once; a session's first event gives its source and
-    medium.
+    medium. Events without a time or a key belong to no session.
 
     A very active user must not put all of their events into one task, so
     each user's events are cut into chunks of ``chunk_seconds`` that are
-    sessionized independently. The pieces are then stitched: a chunk's first
-    session continues the previous chunk's last one when the gap between
-    them is within ``gap_seconds``, and such a run can pass through chunks
-    that hold a single continuing session. Stitching works on one row per
-    user and chunk, so its size is bounded by time, not by event volume.
+    sessionized independently. The pieces are then put in order per user,
+    and a piece that begins within ``gap_seconds`` of the end of the one
+    before continues its session. A chunk holds few pieces, so this order is
+    bounded by time, not by event volume.
     """
     gap_us = gap_seconds * 1_000_000
     us = F.unix_micros(F.col("ts").cast("timestamp"))
-    chunked = events.withColumns({"_us": us, "_chunk": F.floor(us / F.lit(chunk_seconds * 1_000_000))})
+    known = events.dropna(subset=["ts", *keys])
+    chunked = known.withColumns({"_us": us, "_chunk": F.floor(us / F.lit(chunk_seconds * 1_000_000))})
     w = Window.partitionBy(*keys, "_chunk").orderBy("ts", "event_id")
     prev_us = F.lag("_us").over(w)
     flagged = chunked.withColumns({
@@ -106,24 +106,11 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800,
         F.bool_or(F.coalesce(F.col("engaged"), F.lit(False))).alias("engaged"),
         F.min(F.struct("ts", "event_id", "source", "medium")).alias("_first"))
 
-    chunks = pieces.groupBy(*keys, "_chunk").agg(
-        F.min("_start_us").alias("_c_start"), F.max("_end_us").alias("_c_end"), F.max("_local").alias("_n"))
-    by_user = Window.partitionBy(*keys).orderBy("_chunk")
-    prev_end = F.lag("_c_end").over(by_user)
-    chunks = chunks.withColumn("_cont", F.coalesce((F.col("_c_start") - prev_end) <= F.lit(gap_us), F.lit(False)))
-    # A run of continued sessions starts at the last session of the latest
-    # earlier chunk that does not just pass the run on.
-    anchor = F.when(~((F.col("_n") == 1) & F.col("_cont")), F.struct(F.col("_chunk").alias("c"), F.col("_n").alias("l")))
-    chunks = chunks.withColumn("_origin", F.last(anchor, ignorenulls=True).over(
-        by_user.rowsBetween(Window.unboundedPreceding, -1)))
-
-    joined = pieces.join(chunks.select(*keys, "_chunk", "_cont", "_origin"), [*keys, "_chunk"])
-    continues = (F.col("_local") == 1) & F.col("_cont")
-    sessions = joined.withColumns({
-        "_sid_chunk": F.when(continues, F.col("_origin.c")).otherwise(F.col("_chunk")),
-        "_sid_local": F.when(continues, F.col("_origin.l")).otherwise(F.col("_local")),
-    })
-    merged = sessions.groupBy(*keys, "_sid_chunk", "_sid_local").agg(
+    by_user = Window.partitionBy(*keys).orderBy("_chunk", "_local")
+    begins = F.coalesce(F.col("_start_us") - F.lag("_end_us").over(by_user) > F.lit(gap_us), F.lit(True))
+    sessions = pieces.withColumn("_begins", begins.cast("int")).withColumn(
+        "_session", F.sum("_begins").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = sessions.groupBy(*keys, "_session").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("events").alias("events"),

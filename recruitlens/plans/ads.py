@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recruitlens.operators import ads as ad
 from recruitlens.operators.ranking import global_rank
+from recruitlens.session import materialize
 from recruitlens.sinks import write_csv
 from recruitlens.sources.payloads import flatten_ads
 from recruitlens.sources.tables import Tables
@@ -33,7 +34,7 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
 
 def creative_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Ads with identical text collapsed into creatives; one row per ad id with its group's totals."""
-    return ad.dedupe_creatives(_latest(spark, root))
+    return ad.dedupe_creatives(materialize(_latest(spark, root)))
 
 
 def ad_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +44,7 @@ def ad_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_ads(spark: SparkSession, root: str) -> DataFrame:
     """Every ad numbered by impressions (then id) with a short display label."""
-    totals = ad.ad_totals(_latest(spark, root), Tables(spark, root).ad_outcomes)
+    totals = materialize(ad.ad_totals(_latest(spark, root), Tables(spark, root).ad_outcomes))
     ranked = global_rank(totals, [F.col("impressions").desc_nulls_last(), F.col("ad_id").asc()])
     return ranked.select(F.col("rank").cast("int").alias("rank"), "ad_id", ad.short_label().alias("short_label"), "impressions")
 
@@ -59,7 +60,7 @@ def ranked_creatives(spark: SparkSession, root: str) -> DataFrame:
     _, creatives = ad.ad_leaderboard(_latest(spark, root), Tables(spark, root).ad_outcomes)
     order = [F.col("segment_referrals").desc_nulls_last(), F.col("segment_sessions").desc_nulls_last(),
              F.col("referrals").desc_nulls_last(), F.col("sessions").desc_nulls_last(), F.col("ad_id").asc()]
-    ranked = global_rank(creatives, order)
+    ranked = global_rank(materialize(creatives), order)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "ad_id", "title", "body", "image_url", "call_to_action",
                          "sessions", "referrals", "segment_sessions", "segment_referrals")
 

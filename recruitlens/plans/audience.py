@@ -75,8 +75,9 @@ def audience_drivers(spark: SparkSession, root: str, trees: int = 100, seed: int
     """Age-band response index, ranked feature importances and class balance as (section, label, value)."""
     people = Tables(spark, root).people
     features = au.feature_columns(people)
-    index = au.rate_index(people)
-    balance = au.class_balance(people)
+    responses = materialize(au.response_counts(people))
+    index = au.rate_index(responses)
+    balance = au.label_shares(responses, len(features))
     classes = balance.select(F.lit("class").alias("section"), F.col("label").cast("string").alias("label"),
                              F.col("share").alias("value"))
     counts = balance.agg(F.sum("rows").alias("rows"), F.first("features").alias("features"))

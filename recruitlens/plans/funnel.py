@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recruitlens.functions.columns import safe_div, strip_ws
 from recruitlens.operators import funnel as fn
 from recruitlens.operators.dedupe import current_enrolments
+from recruitlens.session import materialize
 from recruitlens.sources.tables import Tables
 
 FUNNEL_DIMS = ("protocol", "ref_date", "channel", "site_number", "country_code")
@@ -83,8 +84,12 @@ def demographic_rows(rows: DataFrame, trial_records: DataFrame) -> DataFrame:
 def funnel_by_demographics(spark: SparkSession, root: str) -> DataFrame:
     """Funnel per protocol by harmonised race, ethnicity and gender, with each group's share."""
     t = Tables(spark, root)
+    dims = ["protocol", "race", "ethnicity", "gender"]
     rows = demographic_rows(funnel_rows(spark, root), t.trial_records)
-    counts = fn.funnel_counts(rows, ["protocol", "race", "ethnicity", "gender"],
+    # One row for each participant and group: both counts below read it, and the referrals are joined once.
+    rows = materialize(rows.where(F.col("participant_id").isNotNull()).groupBy(*dims, "participant_id").agg(
+        F.bool_or("consented").alias("consented"), F.bool_or("randomized").alias("randomized")))
+    counts = fn.funnel_counts(rows, dims,
                               stages=("consented", "randomized"))
     protocol_people = (rows.groupBy("protocol")
                        .agg(F.count_distinct("participant_id").alias("_protocol_referrals")))
@@ -148,10 +153,11 @@ def site_tier_funnel(spark: SparkSession, root: str) -> DataFrame:
     from recruitlens.operators.sites import tier_colour
     t = Tables(spark, root)
     colours = t.sites.select("site_id", tier_colour().alias("colour"))
-    rows = funnel_rows(spark, root).join(colours, "site_id", "inner")
+    stages = ("fov", "consented", "randomized")
+    rows = materialize(funnel_rows(spark, root).join(colours, "site_id", "inner")
+                       .groupBy("colour", "site_id", "participant_id").agg(*[F.bool_or(s).alias(s) for s in stages]))
     counts = distinct_counts(rows, ["colour"], "participant_id",
-                             {"fov": F.col("fov"), "consented": F.col("consented"),
-                              "randomized": F.col("randomized")})
+                             {s: F.col(s) for s in stages})
     active = rows.groupBy("colour").agg(F.count_distinct("site_id").alias("sites"))
     return (counts.join(active, "colour", "left")
             .select("colour", "sites", "referrals", "fov", "consented", "randomized",

@@ -13,6 +13,7 @@ from recruitlens.operators.aggregates import distinct_counts
 from recruitlens.operators.dedupe import current_enrolments, current_version_order, keep_first
 from recruitlens.operators.funnel import normalized_gender
 from recruitlens.operators.ranking import rank_within
+from recruitlens.session import materialize
 from recruitlens.sources.tables import Tables
 
 VALID_GENDER_CODES = ("F", "M", "U")
@@ -186,7 +187,7 @@ def stale_referrals(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
     cur = (_current(spark, root).where(F.col("status").isin(*WAITING_STATUSES) & (F.col("ref_ts") <= as_of_c))
            .withColumn("days_waiting", waited).where(F.col("days_waiting") > max_days))
     named = cur.join(t.sites.select("site_id", F.col("name").alias("site_name")), "site_id", "left")
-    ranked = rank_within(named, "site_id", "days_waiting", "enrolment_id")
+    ranked = rank_within(materialize(named), "site_id", "days_waiting", "enrolment_id")
     return ranked.select("enrolment_id", "site_id", "site_name", "protocol", "days_waiting", "rank")
 
 

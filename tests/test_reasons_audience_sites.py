@@ -95,7 +95,7 @@ def test_affinity_shares_and_dropped_zero(spark):
 
 def test_rate_index_bands(spark):
     people = spark.createDataFrame([(10, "Y"), (10, "N"), (25, "Y"), (101, "N")], "age int, responded string")
-    got = {r.label: r.value for r in au.rate_index(people).collect()}
+    got = {r.label: r.value for r in au.rate_index(au.response_counts(people)).collect()}
     assert got == {"0-18": 1.0, "19-30": 2.0, "31-45": None, "46-60": None, "60+": None}
 
 
