@@ -56,8 +56,7 @@ EXAMPLES = {
           "a file of 73400320 bytes", "apples @ 25.00", "ran 10 @ 3.50", "row 100000234 failed", "3.14159265 and so on"),
 }
 
-#: Labelled spans that the trees are fitted on at most, and the precision that chosen ones must reach on held-out spans.
-FITTED_SPANS = 20_000
+#: The precision that chosen spans must reach on held-out ones.
 PRECISION = 0.98
 
 
@@ -140,9 +139,15 @@ def _described(proposed: DataFrame) -> DataFrame:
         "last": F.length(F.element_at(groups, -1)), "zero": look.startswith("0"),
         **{name: F.regexp_count(look, F.lit(sign)) for name, sign in {"dots": "[.]", "hyphens": "-", "letters": "[A-Za-z]"}.items()},
         **{name: F.col("before").rlike(words) for name, words in CONTEXT.items()}}
-    described = proposed.withColumns({f"f_{n}": c.cast("double") for n, c in columns.items()})
-    return VectorAssembler(inputCols=[f"f_{n}" for n in columns], outputCol="features").transform(described).drop(
-        *[f"f_{n}" for n in columns])
+    described = F.struct(*[c.cast("double").alias(n) for n, c in columns.items()])
+    return proposed.withColumn("look", described)
+
+
+def _with_features(described: DataFrame) -> DataFrame:
+    names = described.schema["look"].dataType.names
+    flat = described.withColumns({f"f_{n}": F.col("look")[n] for n in names})
+    return VectorAssembler(inputCols=[f"f_{n}" for n in names], outputCol="features").transform(flat).drop(
+        "look", *[f"f_{n}" for n in names])
 
 
 def _examples(spark: SparkSession) -> DataFrame:
@@ -152,33 +157,41 @@ def _examples(spark: SparkSession) -> DataFrame:
         "kind", "found", "before", F.col("_id").alias("label"), F.lit(-1).cast("long").alias("o"))
 
 
+def known_looks(judged: DataFrame) -> DataFrame:
+    """What the trees learn from: each look of the labelled spans and of EXAMPLES with its label, part and number n.
+
+    Part 0 has the examples, 1 the spans to fit on and 2 those held out. All labelled spans count; many share a look, so
+    there are far fewer rows than spans.
+    """
+    order = F.pmod(F.xxhash64("_row", "start", "kind"), F.lit(2 ** 62))
+    known = judged.where("label IS NOT NULL").select("kind", "found", "before", "label", order.alias("o"))
+    national = F.regexp_replace("found", "^[0-9]{1,3}[ ().-]+", "")
+    forms = F.when(F.col("before").endswith("+") & (F.length(_digits(national)) >= 7), F.array("found", national)).otherwise(
+        F.array("found"))
+    known = known.withColumn("found", F.explode(forms)).union(_examples(judged.sparkSession))
+    part = F.when(F.col("o") < 0, 0).when(F.col("o") % 4 != 0, 1).otherwise(2)
+    return _described(known).groupBy("look", "label", part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def likely_spans(proposed: DataFrame) -> DataFrame:
     """Proposed spans that no check confirms (covered) or refutes, but that boosted trees take for personal data.
 
-    The trees learn from confirmed and refuted spans and from EXAMPLES, by format and context; spans that are neither
+    The trees learn from all confirmed and refuted spans and from EXAMPLES, by format and context; spans that are neither
     are only judged. International phone numbers are also learned without their country code. Both classes weigh the
     same. On held-out spans the lowest probability is found from which on PRECISION of the chosen spans are confirmed.
     """
     label = F.when(F.col("covered"), 1.0).when(_refuted(F.col("found"), F.col("before"), F.col("kind")), 0.0)
     judged = proposed.withColumn("label", label)
-    order = F.pmod(F.xxhash64("_row", "start", "kind"), F.lit(2 ** 62))
-    known = judged.where("label IS NOT NULL").select("kind", "found", "before", "label", order.alias("o")).orderBy("o").limit(
-        FITTED_SPANS)
-    national = F.regexp_replace("found", "^[0-9]{1,3}[ ().-]+", "")
-    forms = F.when(F.col("before").endswith("+") & (F.length(_digits(national)) >= 7), F.array("found", national)).otherwise(
-        F.array("found"))
-    known = known.withColumn("found", F.explode(forms)).union(_examples(proposed.sparkSession))
-    known = materialize(_described(known).select("features", "label", "o"))
-    part = F.when(F.col("o") < 0, 0).when(F.col("o") % 4 != 0, 1).otherwise(2)
-    sizes = known.groupBy("label", part.alias("part")).count().collect()
-    weight = F.coalesce(*[F.when((F.col("label") == s.label) & (part == s.part), 1000.0 / s["count"]) for s in sizes])
-    known = known.withColumn("weight", weight)
-    trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight").fit(known.where(part < 2))
+    known = materialize(_with_features(known_looks(judged)))
+    sizes = known.groupBy("label", "part").agg(F.sum("n").alias("spans")).collect()
+    weight = F.coalesce(*[F.when((F.col("label") == s.label) & (F.col("part") == s.part), 1000.0 / s.spans) for s in sizes])
+    known = known.withColumn("weight", weight * F.col("n"))
+    trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight").fit(known.where("part < 2"))
 
     def chance(rows: DataFrame) -> DataFrame:
         return trees.transform(rows).withColumn("chance", vector_to_array("probability")[1])
 
-    steps = (chance(known.where(part == 2)).where("chance >= 0.5").groupBy(F.floor(F.col("chance") * 100).alias("step"))
+    steps = (chance(known.where("part = 2")).where("chance >= 0.5").groupBy(F.floor(F.col("chance") * 100).alias("step"))
              .agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("right"))
              .orderBy(F.desc("step")).collect())
     threshold, n, right, enough = 0.5, 0.0, 0.0, []
@@ -187,7 +200,7 @@ def likely_spans(proposed: DataFrame) -> DataFrame:
         enough.append(right >= PRECISION * n)
     if enough and not enough[-1]:
         threshold = min((s.step / 100 for s, good in zip(steps, enough) if good), default=1.0)
-    return chance(_described(judged.where("label IS NULL"))).where(F.col("chance") >= threshold)
+    return chance(_with_features(_described(judged.where("label IS NULL")))).where(F.col("chance") >= threshold)
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

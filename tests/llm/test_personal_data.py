@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from recruitlens.llm import personal_data as personal
 
 
@@ -72,3 +74,14 @@ def test_likely_spans(spark):
         found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.found]
                  for r in personal.personal_data(docs).where(f"doc_id < {len(texts)}").collect()}
         assert [found[i] for i in range(len(texts))] == [[(k, w)] for w, k in wanted.items()] + [[] for _ in others]
+
+
+def test_trees_learn_from_all_labelled_spans(spark):
+    texts = ["order total 12345678 pieces. " * 5_000] * 5 + ["call +49 30 1234567. " * 1_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = personal.found_spans(docs, "doc_id", "text").where("kind = 'number'").withColumn(
+        "label", F.when(F.col("before").endswith("+"), 1.0).otherwise(0.0))
+    looks = personal.known_looks(spans).where("part > 0")
+    # Phone numbers count twice: with and without their country code.
+    assert {r.label: r.n for r in looks.groupBy("label").agg(F.sum("n").alias("n")).collect()} == {0.0: 25_000, 1.0: 2_000}
+    assert looks.count() < 20
