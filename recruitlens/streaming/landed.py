@@ -27,10 +27,15 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s:
     return q
 
 
-def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over parquet files landed below ``landing`` (one folder per delivery), oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(sub_path(landing, "*")))
+def landed_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """A file stream over parquet files landed below ``landing`` (one folder per delivery), oldest first.
+
+    With ``files_per_batch`` None, all files that wait form one batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(sub_path(landing, "*"))
 
 
 # --- current-version upsert ----------------------------------------------
@@ -65,7 +70,7 @@ def _current(spark: SparkSession, state: str, key: str, upto: int, bases: list[i
 
 
 def stream_upsert(spark: SparkSession, landing: str, schema: T.StructType, state: str, checkpoint: str,
-                  key: str = "enrolment_id", files_per_batch: int = 1,
+                  key: str = "enrolment_id", files_per_batch: int | None = 1,
                   compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Merge each micro-batch into the current-version table, newest version winning.
 
@@ -99,7 +104,7 @@ def read_latest_version(spark: SparkSession, state: str, key: str = "enrolment_i
 # --- daily referrals -----------------------------------------------------
 
 def stream_daily_referrals(spark: SparkSession, landing: str, schema: T.StructType, campaigns: DataFrame,
-                           state: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                           state: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
     """Distinct participants per protocol, referral day and channel as records land; no lateness limit.
 
     The stream keeps one state entry per (protocol, day, channel,
@@ -154,12 +159,14 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out: str) -> DataFr
 
 
 def stream_hourly_traffic(spark: SparkSession, landing: str, schema: T.StructType, state: str,
-                          checkpoint: str, lateness_hours: int = 72, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint: str, lateness_hours: int = 72, files_per_batch: int | None = 1) -> DataFrame:
     """Hourly events, sessions and users per property from web events as they land.
 
     An event is accepted when its ts is at most ``lateness_hours`` before the
     greatest ts delivered before it (earlier batches, and earlier receive
-    times within its batch). Accepted events are stored per batch (a replay
+    times within its batch). Files of one delivery have no order among each
+    other: where a delivery has several, run the job after each one with
+    ``files_per_batch`` None. Accepted events are stored per batch (a replay
     overwrites its own batch) with the running maximum, and the hourly
     table counts each event id once.
     """
