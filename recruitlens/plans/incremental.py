@@ -8,7 +8,9 @@ the cluster's shared checkpoint folder:
 - ``base/v=<n>``: a compacted current table, written every few commits;
 - ``commits``: one JSON record per commit with the batches it covered and
   the base it builds on;
-- ``funnel``: funnel counts partitioned by referral month (refresh only).
+- ``funnel``: funnel counts partitioned by referral month (refresh only);
+- ``moved/v=<n>``: referrals whose version in commit n has another referral
+  month than a stored one, with that earlier month (refresh only).
 
 A commit writes only its own batch, so its cost follows the batch, not the
 table. The current table is the newest version per key over the latest
@@ -148,27 +150,65 @@ def _month(c) -> F.Column:
     return F.date_format(F.to_date(c), "yyyy-MM")
 
 
+# What the funnel reads of a referral record, and what tells its versions apart.
+REFRESH_COLUMNS = (
+    "enrolment_id", "participant_id", "screening_id", "study_id", "site_id", "attribution_id", "ref_ts", "utm_source",
+    "status", "status_ts", "visit_scheduled_date", "visit_scheduled_ind", "visit_date", "visit_ind", "consent_date",
+    "consent_code", "randomized_date", "loaded_at")
+# Dates that count in the funnel only by being there.
+SIGNAL_DATES = ("visit_scheduled_date", "visit_date", "consent_date", "randomized_date")
+
+
+def refresh_records(enrolments: DataFrame) -> DataFrame:
+    """Referral records with only the detail that the funnel counts: the day of the referral, and whether a signal date
+    is there. They are stored and shuffled with every commit, and equal values take little room."""
+    there = {c: F.when(F.col(c).isNotNull(), F.lit("1970-01-01").cast("date")) for c in SIGNAL_DATES}
+    day = F.to_date("ref_ts").cast("timestamp_ntz")
+    return enrolments.select(*REFRESH_COLUMNS).withColumns({**there, "ref_ts": day})
+
+
+def _moved_path(state: str, version: int) -> str:
+    return sub_path(state, "moved", f"v={version}")
+
+
+def _stored_versions(spark: SparkSession, state: str, version: int, base: int) -> DataFrame | None:
+    """Every stored row up to commit ``version``, with its referral month; some are replaced by later ones."""
+    paths = ([_base_path(state, base)] if base > 0 else []) + [_delta_path(state, v) for v in range(base + 1, version + 1)]
+    return spark.read.parquet(*paths).withColumn("ref_month", _month("ref_ts")) if paths else None
+
+
+def versions_of_months(stored: DataFrame, moved: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The stored rows that decide which referrals are current in ``months``: those of the months, and of referrals
+    that ever moved to another month also the rest."""
+    inside = F.coalesce(F.col("ref_month").isin(*months), F.lit(False))
+    elsewhere = stored.where(~inside).join(moved.select("enrolment_id").distinct(), "enrolment_id", "left_semi")
+    return stored.where(inside).unionByName(elsewhere)
+
+
 def refresh_funnel_months(spark: SparkSession, root: str, state: str, version: int,
                           batch: DataFrame, base: int, new_base: int) -> None:
     """Recompute the funnel for every referral month the batch of commit ``version + 1`` touched.
 
     Touched months are those of the batch's rows and of the stored versions
-    they replace. Only those month partitions are overwritten; a touched
-    month that ends up empty gets one placeholder row with no referrals,
-    which readers skip.
+    they replace. Only rows that matter for these months are shuffled, and
+    only these month partitions are overwritten; a touched month that ends up
+    empty gets one placeholder row with no referrals, which readers skip.
     """
     t = Tables(spark, root)
-    touched = batch.select(_month("ref_ts").alias("ref_month"))
-    previous = current_as_of(spark, state, version, base)
-    if previous is not None:
-        replaced = previous.join(batch.select("enrolment_id").distinct(), "enrolment_id", "left_semi")
-        touched = touched.unionByName(replaced.select(_month("ref_ts").alias("ref_month")))
+    new = spark.read.parquet(_delta_path(state, version + 1)).select("enrolment_id", _month("ref_ts").alias("_new_month"))
+    earlier = _stored_versions(spark, state, version, base)
+    earlier = new.limit(0).withColumnRenamed("_new_month", "ref_month") if earlier is None else earlier
+    (earlier.select("enrolment_id", "ref_month").join(new, "enrolment_id")
+     .where(~F.col("ref_month").eqNullSafe(F.col("_new_month"))).select("enrolment_id", "ref_month")
+     .write.mode("overwrite").parquet(_moved_path(state, version + 1)))
+    replaced = spark.read.parquet(_moved_path(state, version + 1))
+    touched = batch.select(_month("ref_ts").alias("ref_month")).unionByName(replaced.select("ref_month"))
     months = [r[0] for r in touched.where(F.col("ref_month").isNotNull()).distinct().collect()]
     if not months:
         return
-    current = current_as_of(spark, state, version + 1, new_base)
-    scoped = current.where(_month("ref_ts").isin(*months))
-    rows = fn.referral_rows(scoped, t.status_log, t.trial_records, t.sites, t.campaigns)
+    moved = spark.read.parquet(*[_moved_path(state, v) for v in range(1, version + 2)])
+    scoped = versions_of_months(_stored_versions(spark, state, version + 1, new_base), moved, months)
+    rows = fn.referral_rows(scoped, t.status_log, t.trial_records, t.sites, t.campaigns).where(F.col("ref_month").isin(*months))
     counts = fn.funnel_counts(rows, FUNNEL_DIMS).select(*FUNNEL_COLUMNS)
     counts = counts.withColumn("ref_month", F.date_format("ref_date", "yyyy-MM"))
     empty = spark.createDataFrame([(m,) for m in months], "ref_month string")
@@ -187,7 +227,7 @@ def read_funnel_table(spark: SparkSession, state: str) -> DataFrame:
 def refresh_funnel(spark: SparkSession, root: str, state: str, days_per_commit: int = 31,
                    stop_after: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep the month-partitioned funnel table current as landed batches are merged."""
-    landed = Tables(spark, root).enrolments
+    landed = refresh_records(Tables(spark, root).enrolments)
 
     def on_commit(spark_, state_, version, days, batch, base, new_base):
         refresh_funnel_months(spark_, root, state_, version, batch, base, new_base)

@@ -1,6 +1,8 @@
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from recruitlens.operators.dedupe import current_enrolments
 from recruitlens.plans import funnel, incremental
 from recruitlens.plans.incremental import UPSERT_COLUMNS
@@ -32,6 +34,28 @@ def test_funnel_refresh_equals_full_recompute_after_restart(spark, tiny):
     assert_same_rows(rows_of_spark(refreshed), rows_of_spark(funnel.referral_funnel(spark, tiny)))
 
 
+def test_refresh_reads_other_months_only_of_moved_referrals(spark):
+    stored = spark.createDataFrame([(1, "2024-01"), (2, "2024-01"), (2, "2024-03"), (3, "2024-03"), (4, None)],
+                                   "enrolment_id long, ref_month string")
+    moved = spark.createDataFrame([(2, "2024-01"), (2, "2024-01")], "enrolment_id long, ref_month string")
+    rows = incremental.versions_of_months(stored, moved, ["2024-01"])
+    assert sorted(map(tuple, rows.collect())) == [(1, "2024-01"), (2, "2024-01"), (2, "2024-03")]
+
+
+def test_funnel_refresh_follows_referrals_that_move_between_months(spark, tiny, scratch):
+    """Re-sent records change their referral month, some to and fro; the records are made up from the test tables."""
+    for name in ("status_log", "trial_records", "sites", "campaigns"):
+        os.symlink(os.path.join(tiny, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+    first = Tables(spark, tiny).enrolments.where("loaded_at < '2023-07-01'")
+    again = [first.where(f"enrolment_id % {share} = 0").withColumns({
+        "ref_ts": F.expr(f"ref_ts + INTERVAL {months} MONTHS"), "loaded_at": F.expr(f"loaded_at + INTERVAL {later} DAYS")})
+        for share, months, later in ((2, 2, 200), (6, 0, 400), (5, -3, 600))]
+    all_rows = first.unionByName(again[0]).unionByName(again[1]).unionByName(again[2])
+    all_rows.write.parquet(os.path.join(scratch, "enrolments.parquet"))
+    refreshed = incremental.refresh_funnel(spark, scratch, _state(spark, "refresh"), days_per_commit=120, compact_every=3)
+    assert_same_rows(rows_of_spark(refreshed), rows_of_spark(funnel.referral_funnel(spark, scratch)))
+
+
 def _plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
