Funnel refresh: read the landed records once for all commits

Symptom: funnel_incremental_refresh read all landed records twice for every commit, and all stored ones once more to find referrals that changed their month.
Evidence: 11 commits over 1.15 million records read 50.4 million rows in 101 stages with a scan; the change log and trial records were also reduced anew each time.
Fix: One pass writes the deltas of all commits and one join finds the moved referrals; the keys of the change log and the trial records are computed once a run.
Effect: at 1 GB of input CPU 2100 -> 1830 s, shuffle 8.65 -> 8.83 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 4.60 GB, longest task 5 -> 11 s, peak JVM execution memory of a task 392 -> 357 MB; at 6 GB of input CPU 9910 -> 8442 s, shuffle 75.58 -> 75.13 GB, spill 0.00 -> 0.00 GB, read 84.91 -> 30.43 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2139 -> 1760 s, shuffle 8.58 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 12.90 -> 4.60 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 399 -> 361 MB.

@@ -247,7 +247,8 @@ def join_trial(rows: DataFrame, trial: DataFrame) -> DataFrame:
 
 
 def referral_rows(enrolments: DataFrame, status_log: DataFrame, trial_records: DataFrame,
-                  sites: DataFrame, campaigns: DataFrame, trial: DataFrame | None = None) -> DataFrame:
+                  sites: DataFrame, campaigns: DataFrame, trial: DataFrame | None = None,
+                  history: DataFrame | None = None) -> DataFrame:
     """Current referrals with their site, channel, history and stage flags, test rows excluded.
 
     Joins run in an order that reuses partitioning: the change-log history is
@@ -257,9 +258,10 @@ def referral_rows(enrolments: DataFrame, status_log: DataFrame, trial_records: D
     (protocol, patient id) with NULL screening ids spread over all partitions.
     ``trial`` replaces that lookup with a richer one keyed the same way (for
     example ``trial_attributes``), so a report needing more trial fields joins
-    the trial records once.
+    the trial records once. ``history`` are the ``history_keys`` of the change
+    log where the caller has them.
     """
-    history = history_keys(status_log).withColumn("has_history", F.lit(True))
+    history = (history_keys(status_log) if history is None else history).withColumn("has_history", F.lit(True))
     camp = campaigns.select("attribution_id", norm_channel("channel").alias("channel"),
                             F.col("vendor_name").alias("campaign_vendor"))
     rows = kept_referrals(enrolments, sites, history).join(camp, "attribution_id", "left")

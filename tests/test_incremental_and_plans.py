@@ -1,6 +1,7 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from recruitlens.operators.dedupe import current_enrolments
@@ -56,6 +57,61 @@ def test_funnel_refresh_follows_referrals_that_move_between_months(spark, tiny,
     assert_same_rows(rows_of_spark(refreshed), rows_of_spark(funnel.referral_funnel(spark, scratch)))
 
 
+def _counted(df, passes):
+    """The same rows; every pass over them adds their number to the accumulator."""
+    def count(batches):
+        for batch in batches:
+            passes.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema)
+
+
+def test_funnel_refresh_reads_landed_rows_twice_whatever_the_number_of_commits(spark, tiny, monkeypatch):
+    passes, records = spark.sparkContext.accumulator(0), incremental.refresh_records
+    monkeypatch.setattr(incremental, "refresh_records", lambda enrolments: _counted(records(enrolments), passes))
+    state = _state(spark, "refresh")
+    incremental.refresh_funnel(spark, tiny, state, days_per_commit=200)
+    assert incremental.last_commit(spark, state)[0] > 2
+    assert passes.value == 2 * Tables(spark, tiny).enrolments.count()  # once for the days and months, once for the deltas
+
+
+def test_funnel_refresh_with_missing_values_and_repeated_rows(spark, tiny, scratch):
+    """Referral days, people and screening ids that are missing, some only in a later version, and rows that come twice;
+    the records are made up from the test tables. Referrals without a day belong to no month and are left out."""
+    for name in ("status_log", "trial_records", "sites", "campaigns"):
+        os.symlink(os.path.join(tiny, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+    first = Tables(spark, tiny).enrolments.where("loaded_at < '2023-07-01'").withColumns({
+        "participant_id": F.expr("if(enrolment_id % 5 = 0, null, participant_id)"),
+        "screening_id": F.expr("if(enrolment_id % 7 = 0, null, screening_id)"),
+        "ref_ts": F.expr("if(enrolment_id % 11 = 0, null, ref_ts)")})
+    later = first.where("enrolment_id % 3 = 0").withColumns({
+        "ref_ts": F.expr("if(enrolment_id % 2 = 0, null, ref_ts)"), "loaded_at": F.expr("loaded_at + INTERVAL 300 DAYS")})
+    first.unionByName(first).unionByName(later).write.parquet(os.path.join(scratch, "enrolments.parquet"))
+    refreshed = incremental.refresh_funnel(spark, scratch, _state(spark, "refresh"), days_per_commit=90, compact_every=3)
+    want = funnel.referral_funnel(spark, scratch).where("ref_date IS NOT NULL")
+    assert_same_rows(rows_of_spark(refreshed), rows_of_spark(want))
+
+
+def test_funnel_refresh_after_a_failure_between_two_commits(spark, tiny, monkeypatch):
+    """The deltas of later commits are there already; they must count only once their commit is made."""
+    state, commit = _state(spark, "refresh"), incremental._commit
+
+    def failing(spark_, state_, version, days, base):
+        if version == 3:
+            raise RuntimeError("made up for the test")
+        commit(spark_, state_, version, days, base)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made up"):
+        patched.setattr(incremental, "_commit", failing)
+        incremental.refresh_funnel(spark, tiny, state, days_per_commit=150, compact_every=2)
+    landed = Tables(spark, tiny).enrolments
+    covered = landed.where(F.to_date("loaded_at") <= F.lit(incremental.last_commit(spark, state)[1]))
+    assert incremental.read_current(spark, state).count() == covered.select("enrolment_id").distinct().count()
+    refreshed = incremental.refresh_funnel(spark, tiny, state, days_per_commit=100, compact_every=2)
+    assert_same_rows(rows_of_spark(refreshed), rows_of_spark(funnel.referral_funnel(spark, tiny)))
+
+
 def _plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
