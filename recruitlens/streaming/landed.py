@@ -52,8 +52,10 @@ def _base(state: str, n: int) -> str:
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
+    """The versions stored below ``root``, by the names of their folders; no rows are read."""
     try:
-        return sorted(r[0] for r in spark.read.parquet(root).select("v").distinct().collect())
+        files = spark.read.parquet(root).inputFiles()
+        return sorted({int(file.split("/")[-2].removeprefix("v=")) for file in files})
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return []
